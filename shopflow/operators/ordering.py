@@ -40,6 +40,9 @@ def chunk_bounds(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_C
 def preceding_max(df: DataFrame, order_col: str, value_col: str, bounds: list,
                   out_col: str = "preceding_max") -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col`` (null for the first)."""
+    if not bounds:
+        whole = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.max(value_col).over(whole))
     chunked = df.withColumn("_chunk", _chunk_of(F.col(order_col), bounds))
     per_chunk = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
     earlier = per_chunk.withColumn(
