@@ -31,13 +31,17 @@ def classify_changes(raw: DataFrame) -> DataFrame:
     check first: 'bad_topic' (not three non-empty dot-separated parts), 'bad_op' (not c, r, u
     or d after lower-casing), 'bad_image' (an image that is non-null but not one JSON object).
     """
+    return classify_changes_once(raw.dropDuplicates(["seq"]))
+
+
+def classify_changes_once(deduped: DataFrame) -> DataFrame:
+    """:func:`classify_changes` for records already unique by seq."""
     parts = F.split(F.col("topic"), r"\.", -1)
     topic_ok = (F.coalesce(F.size(parts) == 3, F.lit(False))
                 & F.forall(parts, lambda p: F.length(p) > 0))
     op = F.lower(F.col("op"))
     before_doc = J.strict_json(F.col("before"))
     after_doc = J.strict_json(F.col("after"))
-    deduped = raw.dropDuplicates(["seq"])
     tagged = (deduped
               .withColumn("before_doc", before_doc)
               .withColumn("after_doc", after_doc)

@@ -57,3 +57,28 @@ def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     import uuid
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shopflow`` importable in Python workers, for jobs with Python state functions.
+
+    Clusters usually ship it with ``--py-files``; when the session has not, the package is
+    zipped once into the shared folder and added with ``addPyFile``.
+    """
+    if spark.conf.get("spark.shopflow.shipped", "false") == "true":
+        return
+    import os
+    import zipfile
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/shopflow-{os.getpid()}.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if "://" not in target:
+        with zipfile.ZipFile(target, "w") as zf:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.shopflow.shipped", "true")
