@@ -29,6 +29,16 @@ def strict_json(text: Column) -> Column:
     return F.when(complete, wrapped)
 
 
+def with_parsed(df, text: Column, name: str):
+    """``df`` plus a column ``name`` holding :func:`strict_json` of ``text``, computed once.
+
+    The parse sits in a one-row generator.  Filters on columns derived from it then stay
+    above the generator instead of being pushed below it with the parse inlined, which
+    would parse each text again for every predicate that reads it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(strict_json(text).alias(name)))))
+
+
 def starts_object(text: Column) -> Column:
     """True when the first non-whitespace character is ``{``.
 

@@ -40,11 +40,7 @@ def classify_changes_once(deduped: DataFrame) -> DataFrame:
     topic_ok = (F.coalesce(F.size(parts) == 3, F.lit(False))
                 & F.forall(parts, lambda p: F.length(p) > 0))
     op = F.lower(F.col("op"))
-    before_doc = J.strict_json(F.col("before"))
-    after_doc = J.strict_json(F.col("after"))
-    tagged = (deduped
-              .withColumn("before_doc", before_doc)
-              .withColumn("after_doc", after_doc)
+    tagged = (J.with_parsed(J.with_parsed(deduped, F.col("before"), "before_doc"), F.col("after"), "after_doc")
               .withColumn("op_lower", op))
     reason = (F.when(~topic_ok, "bad_topic")
               .when(~F.coalesce(F.col("op_lower").isin("c", "r", "u", "d"), F.lit(False)), "bad_op")
@@ -66,8 +62,8 @@ def envelopes(classified: DataFrame) -> DataFrame:
             .when(F.col("op_lower") == "d", "delete"))
     return (classified.filter(F.col("reason").isNull())
             .select("seq",
-                    parts.getItem(1).alias("database"),
-                    parts.getItem(2).alias("table_name"),
+                    F.get(parts, 1).alias("database"),
+                    F.get(parts, 2).alias("table_name"),
                     kind.alias("type"),
                     F.coalesce(J.text_map(F.col("before_doc")), empty_map()).alias("before"),
                     F.coalesce(J.text_map(F.col("after_doc")), empty_map()).alias("after"),

@@ -21,7 +21,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
 
     Input columns: ``seq``, ``line`` and optionally ``arrived_at``; they pass through.
     """
-    docs = lines.withColumn("doc", J.strict_json(F.col("line")))
+    docs = J.with_parsed(lines, F.col("line"), "doc")
     doc = F.col("doc")
     mid_node = J.node(doc, "common.mid")
     mid = F.when((J.type_name(mid_node) == "STRING") & (F.length(J.text(doc, "common.mid")) > 0),

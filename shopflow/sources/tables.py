@@ -23,16 +23,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
+
+    JSON parsing is CPU-bound; a small file stored as one row group would otherwise be
+    parsed by a single task.  Large inputs already have more splits than cores and are
+    left alone, so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log topic as (seq, arrived_at, line); text is returned exactly as stored."""
-    return read_table(spark, base_dir, LOG_TABLE).select("seq", "arrived_at", "line")
+    return spread(read_table(spark, base_dir, LOG_TABLE).select("seq", "arrived_at", "line"))
 
 
 def read_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot rows followed by later changes: one frame in the change-record shape."""
     cols = ["seq", "topic", "op", "ts_ms", "before", "after"]
     snapshot = read_table(spark, base_dir, SNAPSHOT_TABLE).select(*cols)
-    changes = read_table(spark, base_dir, CHANGES_TABLE).select(*cols)
+    changes = spread(read_table(spark, base_dir, CHANGES_TABLE).select(*cols))
     return snapshot.unionByName(changes)
 
 
