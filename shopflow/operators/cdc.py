@@ -31,7 +31,8 @@ def classify_changes(raw: DataFrame) -> DataFrame:
     check first: 'bad_topic' (not three non-empty dot-separated parts), 'bad_op' (not c, r, u
     or d after lower-casing), 'bad_image' (an image that is non-null but not one JSON object).
     """
-    return classify_changes_once(raw.dropDuplicates(["seq"]))
+    # copies are equal whole rows, so a hash distinct is the de-duplication
+    return classify_changes_once(raw.distinct())
 
 
 def classify_changes_once(deduped: DataFrame) -> DataFrame:
@@ -70,12 +71,29 @@ def envelopes(classified: DataFrame) -> DataFrame:
                     "ts_ms"))
 
 
-def change_envelopes(raw: DataFrame, database: str | None = None) -> DataFrame:
-    """Raw change records to envelopes, optionally keeping one database."""
-    env = envelopes(classify_changes(raw))
+def topic_part(index: int) -> Column:
+    """Part ``index`` (0 server, 1 database, 2 table) of the raw ``topic``; null if missing."""
+    return F.get(F.split(F.col("topic"), r"\.", -1), index)
+
+
+def change_envelopes(raw: DataFrame, database: str | None = None, tables: list[str] | None = None,
+                     ops: tuple[str, ...] | None = None, table_filter: DataFrame | None = None) -> DataFrame:
+    """Raw change records to envelopes, optionally keeping one database, some tables or ops.
+
+    Copies of a record are whole-row equal, so selecting by topic and op before the
+    de-duplication gives the same envelopes while shuffling and parsing only the records a
+    job reads.  ``table_filter`` (one ``table_name`` column) keeps the tables it lists.
+    """
     if database is not None:
-        env = env.filter(F.col("database") == database)
-    return env
+        raw = raw.filter(topic_part(1) == database)
+    if tables is not None:
+        raw = raw.filter(topic_part(2).isin(*tables))
+    if ops is not None:
+        raw = raw.filter(F.lower(F.col("op")).isin(*ops))
+    if table_filter is not None:
+        raw = raw.join(table_filter.select(F.col("table_name").alias("_keep")).distinct(),
+                       topic_part(2) == F.col("_keep"), "left_semi")
+    return envelopes(classify_changes(raw))
 
 
 def drop_deletes(env: DataFrame) -> DataFrame:

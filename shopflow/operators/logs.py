@@ -42,9 +42,14 @@ def log_records(parsed: DataFrame) -> DataFrame:
     ``is_start``: ``start`` present, not null and not ``""`` (``{}`` counts).
     ``has_page``: ``page`` is an object.  Page fields are text, ``during_ms`` an integer.
     """
+    return log_fields(parsed.filter(F.col("valid")))
+
+
+def log_fields(parsed: DataFrame) -> DataFrame:
+    """The record fields of :func:`log_records` on every line (null on dirty lines)."""
     doc = F.col("doc")
     start_text = J.text(doc, "start")
-    return (parsed.filter(F.col("valid"))
+    return (parsed
             .withColumn("is_new_claimed", J.text(doc, "common.is_new"))
             .withColumn("is_start", F.coalesce(start_text, F.lit("")) != "")
             .withColumn("has_page", J.is_object(J.node(doc, "page")))
@@ -151,10 +156,11 @@ SPLIT_COLUMNS = ("stream", "seq", "display_index", "mid", "is_new", "page_id", "
 def split_log(parsed: DataFrame) -> DataFrame:
     """Start, page, display and dirty rows in one frame tagged by ``stream``.
 
-    Each valid record yields its own row plus its display rows in a single ``explode``, so
-    the log is parsed once for all outputs; only the narrow result meets the flag join.
+    Every line yields its rows in a single ``explode`` - a dirty row, or a record's own row
+    plus its display rows - so the log is parsed once for all four outputs; only the narrow
+    result meets the flag join.
     """
-    records = log_records(parsed)
+    records = log_fields(parsed)
     main = F.struct(
         F.when(F.col("is_start"), "start").otherwise("page").alias("stream"),
         F.lit(None).cast("int").alias("display_index"),
@@ -168,13 +174,14 @@ def split_log(parsed: DataFrame) -> DataFrame:
             F.col("page_id").alias("page_id"),
             F.try_variant_get(el, "$.item", "string").alias("item"),
             F.lit(None).cast("bigint").alias("ts")))
-    rows = F.when(F.col("is_start"), F.array(main)).otherwise(F.concat(F.array(main), displays))
-    out = records.select("seq", F.explode(rows).alias("r")).select("seq", "r.*")
-    fixed = fix_new_visitor(out, first_new_claims(records))
-    valid_rows = fixed.select(*SPLIT_COLUMNS)
-    dirty = parsed.filter(~F.col("valid")).select(
-        F.lit("dirty").alias("stream"), "seq", F.lit(None).cast("int").alias("display_index"),
-        F.lit(None).cast("string").alias("mid"), F.lit(None).cast("string").alias("is_new"),
+    dirty = F.struct(
+        F.lit("dirty").alias("stream"), F.lit(None).cast("int").alias("display_index"),
+        F.lit(None).cast("string").alias("mid"), F.lit(None).cast("string").alias("is_new_claimed"),
         F.lit(None).cast("string").alias("page_id"), F.lit(None).cast("string").alias("item"),
         F.lit(None).cast("bigint").alias("ts"))
-    return valid_rows.unionByName(dirty)
+    rows = (F.when(~F.col("valid"), F.array(dirty))
+            .when(F.col("is_start"), F.array(main))
+            .otherwise(F.concat(F.array(main), displays)))
+    out = records.select("seq", F.explode(rows).alias("r")).select("seq", "r.*")
+    fixed = fix_new_visitor(out, first_new_claims(log_records(parsed)))
+    return fixed.select(*SPLIT_COLUMNS)

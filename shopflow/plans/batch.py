@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.names import to_camel_case
+from shopflow.session import shared_dir
 from shopflow.operators import cdc, dims, logs, orders, ordering, reports, routing, visits
 from shopflow.sources import archive
 from shopflow.sources.tables import read_change_feed, read_log, read_rule_feed
@@ -30,8 +31,9 @@ def log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.log_records(parsed_log(spark, base_dir))
 
 
-def shop_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cdc.change_envelopes(read_change_feed(spark, base_dir), SHOP)
+def shop_envelopes(spark: SparkSession, base_dir: str, tables: list[str] | None = None,
+                   ops: tuple[str, ...] | None = None) -> DataFrame:
+    return cdc.change_envelopes(read_change_feed(spark, base_dir), SHOP, tables, ops)
 
 
 def rule_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,24 +49,40 @@ def routed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dims.build_dims(routing.dim_images(routed_changes(spark, base_dir)))
+    """Dimension state from the changes of tables that have a dimension rule."""
+    rules = live_rules(spark, base_dir)
+    dim_tables = rules.filter(F.col("sink_type") == "hbase").select(F.col("source_table").alias("table_name"))
+    env = cdc.change_envelopes(read_change_feed(spark, base_dir), SHOP, table_filter=dim_tables)
+    return dims.build_dims(routing.dim_images(routing.route_changes(env, rules)))
+
+
+INSERTS = ("c", "r")
 
 
 def valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.valid_facts(orders.parse_orders(shop_envelopes(spark, base_dir)))
+    env = shop_envelopes(spark, base_dir, ["order_info"], INSERTS)
+    return orders.valid_facts(orders.parse_orders(env))
 
 
 def valid_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.valid_facts(orders.parse_details(shop_envelopes(spark, base_dir)))
+    env = shop_envelopes(spark, base_dir, ["order_detail"], INSERTS)
+    return orders.valid_facts(orders.parse_details(env))
 
 
 def valid_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.valid_facts(orders.parse_payments(shop_envelopes(spark, base_dir)))
+    env = shop_envelopes(spark, base_dir, ["payment_info"], INSERTS)
+    return orders.valid_facts(orders.parse_payments(env))
 
 
 def order_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.order_wide_rows(valid_orders(spark, base_dir), valid_details(spark, base_dir),
-                                  dim_cells(spark, base_dir))
+    """Wide rows with internal columns; the dimension state is built once and cut from lineage.
+
+    Six lookups read the same cells; without the cut each would rebuild them, since the
+    per-table filter is pushed into the build and the six builds no longer match.
+    """
+    shared_dir(spark)
+    cells = dim_cells(spark, base_dir).checkpoint()
+    return orders.order_wide_rows(valid_orders(spark, base_dir), valid_details(spark, base_dir), cells)
 
 
 def visit_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,14 +269,14 @@ TRADEMARK_COLUMNS = ["id", "tm_name", "logo_url"]
 
 def cdc_table_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rows of base_trademark, deletes applied, queried through a typed temp view."""
-    env = cdc.table_changes(shop_envelopes(spark, base_dir), "base_trademark")
+    env = shop_envelopes(spark, base_dir, ["base_trademark"])
     current = cdc.current_rows(env, "id", TRADEMARK_COLUMNS)
     current.createOrReplaceTempView("base_trademark_current")
     return spark.sql("SELECT id, tm_name, logo_url FROM base_trademark_current")
 
 
 def cdc_retract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    env = cdc.table_changes(shop_envelopes(spark, base_dir), "base_trademark")
+    env = shop_envelopes(spark, base_dir, ["base_trademark"])
     return cdc.retract_stream(env, TRADEMARK_COLUMNS)
 
 

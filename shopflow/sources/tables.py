@@ -45,7 +45,8 @@ def read_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot rows followed by later changes: one frame in the change-record shape."""
     cols = ["seq", "topic", "op", "ts_ms", "before", "after"]
     snapshot = read_table(spark, base_dir, SNAPSHOT_TABLE).select(*cols)
-    changes = spread(read_table(spark, base_dir, CHANGES_TABLE).select(*cols))
+    # no spread here: every change job de-duplicates by a shuffle before it parses
+    changes = read_table(spark, base_dir, CHANGES_TABLE).select(*cols)
     return snapshot.unionByName(changes)
 
 
