@@ -41,3 +41,38 @@ def dim_frame(cells: DataFrame, sink_table: str, columns: list[str]) -> DataFram
     one = cells.filter(F.col("sink_table") == sink_table)
     return one.groupBy("pk").agg(*[
         F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(c) for c in columns])
+
+
+def create_dim_tables(spark, schemas: DataFrame, properties: DataFrame, root: str) -> list[str]:
+    """Create every dimension table that does not exist yet; returns the tables created.
+
+    ``schemas`` is (sink_table, column_name, is_key) and ``properties`` (sink_table,
+    primary_key, sink_extend), both derived from the routing rules and a handful of rows per
+    table, so they are read on the driver.  Columns are all STRING; ``sink_extend`` is kept
+    as a table property.  Names must be plain identifiers, so no value from the data reaches
+    the DDL unchecked.
+    """
+    from shopflow.functions.names import check_identifier
+    columns: dict[str, list[str]] = {}
+    for row in schemas.orderBy("sink_table", "column_name").collect():
+        columns.setdefault(row.sink_table, []).append(row.column_name)
+    extras = {r.sink_table: (r.primary_key, r.sink_extend) for r in properties.collect()}
+    created = []
+    for table, cols in columns.items():
+        name = check_identifier(table)
+        if spark.catalog.tableExists(name):
+            existing = {f.name for f in spark.table(name).schema.fields}
+            missing = [check_identifier(c) for c in cols if c not in existing]
+            if missing:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{c}` STRING' for c in missing)})")
+            continue
+        key, extend = extras.get(table, ("id", None))
+        col_ddl = ", ".join(f"`{check_identifier(c)}` STRING" for c in cols)
+        props = {"primary_key": key or "id"}
+        if extend:
+            props["sink_extend"] = extend
+        prop_ddl = ", ".join(f"'{k}' = '{str(v).replace(chr(39), '')}'" for k, v in props.items())
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({col_ddl}) USING parquet "
+                  f"LOCATION '{root}/{name}' TBLPROPERTIES ({prop_ddl})")
+        created.append(table)
+    return created

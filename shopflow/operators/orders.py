@@ -287,3 +287,20 @@ def merge_wide(a: DataFrame, b: DataFrame, key: str = "detail_id") -> DataFrame:
     bb = b.select(F.col(key).alias("_b_key"), *[F.col(c).alias(f"_b_{c}") for c in cols])
     j = a.join(bb, a[key] == bb["_b_key"], "left")
     return j.select(key, *[F.coalesce(a[c], F.col(f"_b_{c}")).alias(c) for c in cols]).select(*a.columns)
+
+
+def status_changes(env: DataFrame) -> DataFrame:
+    """Order status transitions from update envelopes of ``order_info``.
+
+    One row per update whose order_status differs between the before and after images:
+    seq, order_id, old_status, new_status, operate_time (text), ts_ms.  Rows whose id is not
+    an integer are left out.
+    """
+    rows = env.filter((F.col("table_name") == "order_info") & (F.col("type") == "update"))
+    old = F.col("before").getItem("order_status")
+    new = F.col("after").getItem("order_status")
+    order_id = _integer(F.coalesce(F.col("after").getItem("id"), F.col("before").getItem("id")))
+    return (rows.filter(~old.eqNullSafe(new))
+            .select("seq", order_id.alias("order_id"), old.alias("old_status"), new.alias("new_status"),
+                    F.col("after").getItem("operate_time").alias("operate_time"), "ts_ms")
+            .filter(F.col("order_id").isNotNull()))

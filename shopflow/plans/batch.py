@@ -381,3 +381,8 @@ def user_demographic_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_amount_quantiles(valid_orders(spark, base_dir))
+
+
+def order_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status transitions of orders (created, paid, cancelled, finished) from order updates."""
+    return orders.status_changes(shop_envelopes(spark, base_dir, ["order_info"], ("u",)))

@@ -565,3 +565,12 @@ def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and not name.startswith("_") and isinstance(sql, str)}
+
+ORDER_STATUS_CHANGES = "WITH " + _ENVELOPES + """
+SELECT seq, CAST(coalesce("after"['id'], "before"['id']) AS BIGINT) AS order_id,
+  "before"['order_status'] AS old_status, "after"['order_status'] AS new_status,
+  "after"['operate_time'] AS operate_time, ts_ms
+FROM shop
+WHERE table_name = 'order_info' AND type = 'update'
+  AND "before"['order_status'] IS DISTINCT FROM "after"['order_status']
+  AND regexp_full_match(coalesce("after"['id'], "before"['id']), '-?[0-9]+')"""

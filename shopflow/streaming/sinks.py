@@ -80,3 +80,15 @@ def read_published(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(out_dir)
+
+
+def debug_print(df: DataFrame, label: str, truncate: bool = False):
+    """Print a labelled stream to the console; returns the started query."""
+    return (df.writeStream.format("console").queryName(label).option("truncate", str(truncate).lower())
+            .outputMode("append").start())
+
+
+def with_event_time(df: DataFrame, ms_col: str, delay: str, name: str = "event_time") -> DataFrame:
+    """Event time from an epoch-millisecond column with a bounded-disorder watermark."""
+    from pyspark.sql import functions as F
+    return df.withColumn(name, F.timestamp_millis(F.col(ms_col))).withWatermark(name, delay)
