@@ -574,3 +574,25 @@ FROM shop
 WHERE table_name = 'order_info' AND type = 'update'
   AND "before"['order_status'] IS DISTINCT FROM "after"['order_status']
   AND regexp_full_match(coalesce("after"['id'], "before"['id']), '-?[0-9]+')"""
+
+DWD_DB_ROUTE_LIVE_RULES = "WITH " + _RULES + r""",
+as_of AS (
+  SELECT e.seq AS change_seq, ev.action, ev.rule,
+    row_number() OVER (PARTITION BY e.seq ORDER BY ev.ts_ms DESC, ev.seq DESC) AS n
+  FROM shop e JOIN rule_events ev
+    ON ev.source_table = e.table_name AND ev.operate_type = e.type AND ev.ts_ms <= e.ts_ms
+  WHERE e.type IS DISTINCT FROM 'delete'
+),
+in_force AS (SELECT change_seq, rule FROM as_of WHERE n = 1 AND action = 'set'),
+routed_then AS (
+  SELECT e.seq, e.table_name, e.type,
+    CASE i.rule['sink_type'] WHEN 'kafka' THEN 'fact' WHEN 'hbase' THEN 'dim' ELSE 'unrouted' END AS route,
+    CASE WHEN i.rule['sink_type'] IN ('kafka', 'hbase') THEN i.rule['sink_table'] END AS sink_table,
+    CASE WHEN i.rule['sink_type'] = 'hbase' THEN
+      map_from_entries(list_filter(map_entries(e."after"),
+        lambda x: list_contains(list_filter(string_split(coalesce(i.rule['sink_columns'], ''), ','), lambda y: y <> ''), x.key)))
+      ELSE e."after" END AS payload
+  FROM shop e LEFT JOIN in_force i ON i.change_seq = e.seq
+  WHERE e.type IS DISTINCT FROM 'delete'
+)
+SELECT seq, table_name, type, route, sink_table, list_sort(map_keys(payload)) AS columns FROM routed_then"""

@@ -37,36 +37,65 @@ def envelope_stream(raw: DataFrame, database: str | None = None,
 
 # ---- versioned dimension tables ------------------------------------------------------------------
 
-def _versions(spark: SparkSession, dims_dir: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, dims_dir) if d.startswith("version="))
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, table_dir) if d.startswith("version="))
+
+
+def _tables(spark: SparkSession, dims_dir: str) -> list[str]:
+    return sorted(d.split("=", 1)[1] for d in list_dirs(spark, dims_dir) if d.startswith("sink_table="))
 
 
 def current_dims(spark: SparkSession, dims_dir: str) -> DataFrame:
     """The latest published version of every dimension table, as cells."""
-    versions = _versions(spark, dims_dir)
-    if not versions:
+    frames = []
+    for table in _tables(spark, dims_dir):
+        table_dir = f"{dims_dir}/sink_table={table}"
+        versions = _versions(spark, table_dir)
+        if versions:
+            frames.append(spark.read.parquet(f"{table_dir}/version={versions[-1]}")
+                          .select(F.lit(table).alias("sink_table"), "pk", "column_name", "value"))
+    if not frames:
         return spark.createDataFrame([], "sink_table string, pk string, column_name string, value string")
-    return spark.read.parquet(f"{dims_dir}/version={versions[-1]}").select(*dims.CELL_COLUMNS)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def publish_dims(batch_cells: DataFrame, dims_dir: str, batch_id: int) -> bool:
-    """Merge a batch's cells into the latest version and publish it as ``version=batch_id``."""
+    """Merge a batch's cells into each touched table and publish ``version=batch_id`` of it.
+
+    Tables the batch does not touch keep their published version, so a micro-batch rewrites
+    only the dimensions it changes.  Each table version is written to staging and renamed
+    into place, so readers see every table whole.
+    """
     spark = batch_cells.sparkSession
-    final = f"{dims_dir}/version={batch_id}"
-    if exists(spark, final):
-        return False
-    earlier = [v for v in _versions(spark, dims_dir) if v < batch_id]
-    merged = batch_cells.select("seq", *dims.CELL_COLUMNS)
-    if earlier:
-        current = spark.read.parquet(f"{dims_dir}/version={earlier[-1]}").select(
-            F.lit(None).cast("bigint").alias("seq"), *dims.CELL_COLUMNS)
-        # published values sort before every new change of the same cell
-        merged = current.withColumn("seq", F.lit(-(2 ** 63)).cast("bigint")).unionByName(merged)
     import uuid
-    staging = f"{dims_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
-    dims.upsert_cells(merged).write.mode("errorifexists").parquet(staging)
-    rename(spark, staging, final)
-    return True
+    cells = batch_cells.select("seq", *dims.CELL_COLUMNS).persist()
+    wrote = False
+    try:
+        touched = [r.sink_table for r in cells.select("sink_table").distinct().collect()]
+        for table in touched:
+            table_dir = f"{dims_dir}/sink_table={table}"
+            final = f"{table_dir}/version={batch_id}"
+            if exists(spark, final):
+                continue
+            merged = cells.filter(F.col("sink_table") == table)
+            earlier = [v for v in _versions(spark, table_dir) if v < batch_id]
+            if earlier:
+                # published values sort before every new change of the same cell
+                current = spark.read.parquet(f"{table_dir}/version={earlier[-1]}").select(
+                    F.lit(-(2 ** 63)).cast("bigint").alias("seq"), F.lit(table).alias("sink_table"),
+                    "pk", "column_name", "value")
+                merged = current.unionByName(merged)
+            staging = f"{dims_dir}/_staging/{table}-{batch_id}-{uuid.uuid4().hex}"
+            dims.upsert_cells(merged).select("pk", "column_name", "value").write.mode(
+                "errorifexists").parquet(staging)
+            rename(spark, staging, final)
+            wrote = True
+    finally:
+        cells.unpersist()
+    return wrote
 
 
 def route_batch_sink(rules: DataFrame, out_dir: str):
@@ -88,3 +117,28 @@ def dim_batch_sink(dims_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_dims(batch, dims_dir, batch_id)
     return write
+
+
+def live_route_batch_sink(load_rule_envelopes, out_dir: str):
+    """``foreachBatch`` router whose rules are re-read for every micro-batch.
+
+    ``load_rule_envelopes()`` returns the rule feed as envelopes; each change is routed by
+    the rules in force at its commit time, dimension tables are created when their rule
+    first appears, and the outputs are published once per batch as in :func:`route_batch_sink`.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rule_env = load_rule_envelopes()
+        rules = routing.latest_rules(rule_env)
+        dims.create_dim_tables(spark, routing.dim_schemas(rules), routing.dim_table_properties(rules),
+                               f"{out_dir}/dim_tables")
+        routed = routing.route_changes_as_of(batch, rule_env).persist()
+        try:
+            write_batch_once(routing.fact_payloads(routed).withColumn("payload", F.to_json("payload")),
+                             f"{out_dir}/facts", batch_id, "sink_table")
+            write_batch_once(routing.unrouted(routed), f"{out_dir}/unrouted", batch_id)
+            write_batch_once(routing.route_table(routed), f"{out_dir}/routes", batch_id)
+            publish_dims(dims.change_cells(routing.dim_images(routed)), f"{out_dir}/dims", batch_id)
+        finally:
+            routed.unpersist()
+    return write
