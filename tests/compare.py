@@ -34,12 +34,6 @@ def normalize(value):
     return value
 
 
-def _norm_decimal_int(v):
-    if isinstance(v, decimal.Decimal):
-        return v
-    return v
-
-
 def spark_rows(df) -> collections.Counter:
     return collections.Counter(tuple(normalize(v) for v in row) for row in df.collect())
 
@@ -59,11 +53,11 @@ def diff(spark_df, sql: str, data_dir: str, show: int = 5) -> str | None:
     """None when equal, else a short description of the difference."""
     cols, expected = duckdb_rows(sql, data_dir)
     if [c.lower() for c in cols] != [c.lower() for c in spark_df.columns]:
-        return f"columns differ: spark {spark_df.columns} vs reference {cols}"
+        return f"columns differ: spark {spark_df.columns} vs expected {cols}"
     got = spark_rows(spark_df)
     if got == expected:
         return None
     missing = list((expected - got).elements())[:show]
     extra = list((got - expected).elements())[:show]
-    return (f"rows differ: spark {sum(got.values())} vs reference {sum(expected.values())}; "
+    return (f"rows differ: spark {sum(got.values())} vs expected {sum(expected.values())}; "
             f"missing {missing}; unexpected {extra}")
