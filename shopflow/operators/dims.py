@@ -76,3 +76,20 @@ def create_dim_tables(spark, schemas: DataFrame, properties: DataFrame, root: st
                   f"LOCATION '{root}/{name}' TBLPROPERTIES ({prop_ddl})")
         created.append(table)
     return created
+
+
+def cell_history(images: DataFrame) -> DataFrame:
+    """Every value each dimension cell has held, with the commit-time interval it held it.
+
+    images: (seq, sink_table, image, primary_key, ts_ms).  One row per change of a cell:
+    sink_table, pk, column_name, value, valid_from_ms, valid_to_ms (null while current), seq.
+    The window runs per cell, so no table or key concentrates the work in one task.
+    """
+    from pyspark.sql import Window
+    keyed = images.withColumn("pk", F.col("image")[F.col("primary_key")]).filter(F.col("pk").isNotNull())
+    cells = keyed.select("seq", "ts_ms", "sink_table", "pk",
+                         F.explode(F.col("image")).alias("column_name", "value"))
+    w = Window.partitionBy("sink_table", "pk", "column_name").orderBy("seq")
+    return cells.select("sink_table", "pk", "column_name", "value",
+                        F.col("ts_ms").alias("valid_from_ms"),
+                        F.lead("ts_ms").over(w).alias("valid_to_ms"), "seq")

@@ -137,9 +137,9 @@ def fact_payloads(routed: DataFrame) -> DataFrame:
     return routed.filter(F.col("route") == "fact").select("seq", "sink_table", "payload")
 
 
-def dim_images(routed: DataFrame) -> DataFrame:
-    return routed.filter(F.col("route") == "dim").select(
-        "seq", "sink_table", F.col("payload").alias("image"), "primary_key")
+def dim_images(routed: DataFrame, with_time: bool = False) -> DataFrame:
+    cols = ["seq", "sink_table", F.col("payload").alias("image"), "primary_key"]
+    return routed.filter(F.col("route") == "dim").select(*cols, *(["ts_ms"] if with_time else []))
 
 
 def unrouted(routed: DataFrame) -> DataFrame:

@@ -386,3 +386,11 @@ def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 def order_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status transitions of orders (created, paid, cancelled, finished) from order updates."""
     return orders.status_changes(shop_envelopes(spark, base_dir, ["order_info"], ("u",)))
+
+
+def dim_cell_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The values every dimension cell has held, each with its commit-time validity interval."""
+    rules = live_rules(spark, base_dir)
+    dim_tables = rules.filter(F.col("sink_type") == "hbase").select(F.col("source_table").alias("table_name"))
+    env = cdc.change_envelopes(read_change_feed(spark, base_dir), SHOP, table_filter=dim_tables)
+    return dims.cell_history(routing.dim_images(routing.route_changes(env, rules), with_time=True))

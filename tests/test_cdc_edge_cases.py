@@ -182,3 +182,11 @@ def test_retract_stream_steps(spark):
     assert [(r.seq, r.step, r.is_add, r.tm_name) for r in out] == [
         (1, 0, True, "A"), (2, 0, False, "A"), (2, 1, True, "B"), (3, 0, False, "B")]
     assert cdc.current_rows(_env(spark, rows), "id", ["id", "tm_name"]).count() == 0
+
+
+def test_merge_fills_only_nulls_from_the_same_detail(spark):
+    a = spark.createDataFrame([(1, "x", None), (2, None, None), (3, None, "keep")],
+                              "detail_id bigint, f string, g string")
+    b = spark.createDataFrame([(1, "other", "g1"), (2, "f2", "g2")], "detail_id bigint, f string, g string")
+    got = sorted(tuple(r) for r in orders.merge_wide(a, b).collect())
+    assert got == [(1, "x", "g1"), (2, "f2", "g2"), (3, None, "keep")]

@@ -7,7 +7,7 @@ from shopflow.plans import batch, reference_sql
 
 # Dimension values are JSON numbers rendered as text; the engines print 33.0 as "33" and
 # "33.0" respectively, both the same number, so that job is compared numerically below.
-TEXT_OF_NUMBERS = {"dim_tables_build"}
+TEXT_OF_NUMBERS = {"dim_tables_build", "dim_cell_history"}
 QUERIES = sorted((n, q) for n, q in reference_sql.all_queries().items() if n not in TEXT_OF_NUMBERS)
 
 
@@ -34,10 +34,11 @@ def _numeric_text(row):
     return tuple(out)
 
 
-def test_dimension_cells_match_reference_numerically(spark, odd_dir):
+@pytest.mark.parametrize("name", sorted(TEXT_OF_NUMBERS))
+def test_dimension_cells_match_reference_numerically(spark, odd_dir, name):
     import collections
     from compare import duckdb_rows, spark_rows
-    _, expected = duckdb_rows(reference_sql.DIM_TABLES_BUILD, odd_dir)
-    got = spark_rows(batch.dim_tables_build(spark, odd_dir))
+    _, expected = duckdb_rows(reference_sql.all_queries()[name], odd_dir)
+    got = spark_rows(getattr(batch, name)(spark, odd_dir))
     norm = lambda c: collections.Counter({_numeric_text(k): v for k, v in c.items()})
     assert norm(got) == norm(expected)
