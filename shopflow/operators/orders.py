@@ -87,8 +87,6 @@ def parse_facts(env: DataFrame, table: str, fields: list[tuple[str, str]]) -> Da
             typed = _integer(raw)
         elif kind == "money":
             typed = _money(raw)
-        elif kind == "time":
-            typed = raw
         else:
             typed = raw
         cols.append(typed.alias(name))
@@ -180,6 +178,23 @@ def join_misses(orders: DataFrame, details: DataFrame, lower_ms: int = ORDER_JOI
 
 # ---- enrichment ------------------------------------------------------------------------------
 
+def dim_lookup(df: DataFrame, cells: DataFrame, sink_table: str, key: str,
+               mapping: dict[str, str], found: str | None = None) -> DataFrame:
+    """Look up the current row of one dimension by ``string(key) = pk``.
+
+    ``mapping`` names output columns and the dimension columns they take; a miss or a
+    null key gives nulls, and ``found`` (if given) names a flag column for hits.  This is
+    the extension point for adding a lookup: a key column and the columns to copy.
+    """
+    dim = dim_frame(cells, sink_table, sorted(set(mapping.values())))
+    prefix = found or f"_{sink_table}"
+    out = _lookup(df, dim, key, prefix)
+    for target, source in mapping.items():
+        out = out.withColumn(target, F.col(f"{prefix}__{source}"))
+    out = out.drop(*[c for c in out.columns if c.startswith(f"{prefix}__")])
+    return out if found else out.drop(f"{prefix}_found")
+
+
 def _lookup(df: DataFrame, dim: DataFrame, key: str, prefix: str) -> DataFrame:
     """Left join of a dimension on ``string(key) = pk``; adds ``<prefix>_found``."""
     d = dim.withColumnRenamed("pk", f"{prefix}_pk")

@@ -190,3 +190,13 @@ def test_merge_fills_only_nulls_from_the_same_detail(spark):
     b = spark.createDataFrame([(1, "other", "g1"), (2, "f2", "g2")], "detail_id bigint, f string, g string")
     got = sorted(tuple(r) for r in orders.merge_wide(a, b).collect())
     assert got == [(1, "x", "g1"), (2, "f2", "g2"), (3, None, "keep")]
+
+
+def test_dim_lookup_copies_mapped_columns(spark):
+    facts = spark.createDataFrame([(1, 10), (2, None), (3, 99)], "id bigint, user_id bigint")
+    cells = spark.createDataFrame([("dim_user_info", "10", "gender", "F"), ("dim_user_info", "10", "name", "A")],
+                                  "sink_table string, pk string, column_name string, value string")
+    out = orders.dim_lookup(facts, cells, "dim_user_info", "user_id", {"buyer_gender": "gender"}, found="user")
+    got = sorted((r.id, r.buyer_gender, r.user_found) for r in out.collect())
+    assert got == [(1, "F", True), (2, None, False), (3, None, False)]
+    assert set(out.columns) == {"id", "user_id", "buyer_gender", "user_found"}
