@@ -16,6 +16,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # per-device streaming state (never-expiring new-visitor flags, bounce buffers) grows
+    # with the number of devices: keep it in RocksDB off the JVM heap, checkpointed as changelogs
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # lineage cuts (checkpoint()) are removed from the shared folder once unreferenced
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
