@@ -31,6 +31,6 @@ def jdbc_query(spark: SparkSession, url: str, query: str, camel: bool = False,
 
 
 def sql_query(spark: SparkSession, query: str, camel: bool = False) -> DataFrame:
-    """The same contract over tables registered in the session catalog."""
+    """The same query interface over tables registered in the session catalog."""
     df = spark.sql(query)
     return to_camel_case(df) if camel else df
