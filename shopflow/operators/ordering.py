@@ -2,48 +2,51 @@
 
 ``preceding_max`` gives every row the largest value among rows earlier in a global order.
 A window without partitioning would pull the whole table into one task, so the order is cut
-into contiguous chunks at approximate quantiles: each chunk computes a running max in its
-own task, a table of one row per chunk supplies the max of all earlier chunks, and the two
-are combined.  The chunk table is as small as the number of chunks asked for.
+into contiguous chunks of equal width in the order column: each chunk computes a running
+max in its own task, a table of one row per chunk supplies the max of all earlier chunks,
+and the two are combined.  Chunk ids are plain arithmetic on the order column, so assigning
+them costs the same at any number of chunks, and the chunk table is as small as the number
+of chunks asked for.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 2_000_000
 
 
-def _chunk_of(value: Column, bounds: list) -> Column:
-    """Index of the chunk holding ``value``: the number of bounds <= value (binary CASE tree)."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-    return build(0, len(bounds))
+@dataclass(frozen=True)
+class ChunkLayout:
+    """Chunk ``i`` holds order values in ``[low + i * width, low + (i + 1) * width)``."""
+    low: int
+    width: int
+    chunks: int
 
 
-def chunk_bounds(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> list:
-    """Approximate quantiles of ``order_col`` that cut ``df`` into chunks of about the given size."""
-    n = df.count()
-    chunks = max(1, math.ceil(n / rows_per_chunk))
-    if chunks == 1:
-        return []
-    probs = [i / chunks for i in range(1, chunks)]
-    return sorted(set(int(b) for b in df.approxQuantile(order_col, probs, 0.001)))
+def chunk_layout(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> ChunkLayout:
+    """Equal-width chunks of ``order_col`` holding about ``rows_per_chunk`` rows on average."""
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                 F.count(F.lit(1)).alias("n")).first()
+    if row is None or row.n == 0 or row.lo is None:
+        return ChunkLayout(0, 1, 1)
+    chunks = max(1, math.ceil(row.n / rows_per_chunk))
+    width = max(1, math.ceil((row.hi - row.lo + 1) / chunks))
+    return ChunkLayout(int(row.lo), int(width), chunks)
 
 
-def preceding_max(df: DataFrame, order_col: str, value_col: str, bounds: list,
+def preceding_max(df: DataFrame, order_col: str, value_col: str, layout: ChunkLayout,
                   out_col: str = "preceding_max") -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with a smaller ``order_col`` (null for the first)."""
-    if not bounds:
+    if layout.chunks <= 1:
         whole = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out_col, F.max(value_col).over(whole))
-    chunked = df.withColumn("_chunk", _chunk_of(F.col(order_col), bounds))
+    offset = F.col(order_col).cast("decimal(20,0)") - F.lit(layout.low).cast("decimal(20,0)")
+    chunked = df.withColumn("_chunk", F.floor(offset / F.lit(layout.width)).cast("bigint"))
     per_chunk = chunked.groupBy("_chunk").agg(F.max(value_col).alias("_chunk_max"))
     earlier = per_chunk.withColumn(
         "_before_chunk",
@@ -51,6 +54,7 @@ def preceding_max(df: DataFrame, order_col: str, value_col: str, bounds: list,
     ).select("_chunk", "_before_chunk")
     inside = Window.partitionBy("_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     within = chunked.withColumn("_before_row", F.max(value_col).over(inside))
+    # one row per chunk: the number of chunks was chosen above, so the broadcast is bounded
     return (within.join(F.broadcast(earlier), "_chunk", "left")
             .withColumn(out_col, F.greatest("_before_chunk", "_before_row"))
             .drop("_chunk", "_before_chunk", "_before_row"))

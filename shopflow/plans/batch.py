@@ -156,12 +156,13 @@ def raw_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.archive_rows(read_log(spark, base_dir))
 
 
-def late_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def late_log_rows(spark: SparkSession, base_dir: str,
+                  rows_per_chunk: int = ordering.ROWS_PER_CHUNK) -> DataFrame:
     """Valid records whose ts lies more than 2 s below the largest ts seen before them."""
     raw = read_log(spark, base_dir)
-    bounds = ordering.chunk_bounds(raw.select("seq"), "seq")
+    layout = ordering.chunk_layout(raw.select("seq"), "seq", rows_per_chunk)
     recs = logs.parse_log_lines(raw).filter(F.col("valid")).select("seq", "mid", "ts")
-    marked = ordering.preceding_max(recs, "seq", "ts", bounds, "mark")
+    marked = ordering.preceding_max(recs, "seq", "ts", layout, "mark")
     lag = F.col("mark") - F.col("ts")
     return (marked.withColumn("lag_ms", lag)
             .withColumn("late_2s", F.col("lag_ms") > LATE_SHORT_MS)

@@ -30,8 +30,8 @@ def test_preceding_max_over_many_chunks_equals_one_pass(spark):
     from shopflow.operators import ordering
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"),
                                      ((F.col("id") * 7919) % 1013).alias("ts"))
-    bounds = ordering.chunk_bounds(df, "seq", rows_per_chunk=400)
-    assert len(bounds) >= 10
-    chunked = ordering.preceding_max(df, "seq", "ts", bounds, "m")
+    layout = ordering.chunk_layout(df, "seq", rows_per_chunk=400)
+    assert layout.chunks >= 10
+    chunked = ordering.preceding_max(df, "seq", "ts", layout, "m")
     direct = df.withColumn("m", F.max("ts").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)))
     assert sorted(chunked.collect()) == sorted(direct.collect())

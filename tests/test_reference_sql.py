@@ -42,3 +42,8 @@ def test_dimension_cells_match_reference_numerically(spark, odd_dir, name):
     got = spark_rows(getattr(batch, name)(spark, odd_dir))
     norm = lambda c: collections.Counter({_numeric_text(k): v for k, v in c.items()})
     assert norm(got) == norm(expected)
+
+
+def test_late_rows_with_many_chunks_match_reference(spark, odd_dir):
+    df = batch.late_log_rows(spark, odd_dir, rows_per_chunk=300)
+    assert diff(df, reference_sql.LATE_LOG_ROWS, odd_dir) is None
