@@ -36,9 +36,14 @@ def unique_visits(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def bounces(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS,
-            bucket_ms: int = BOUNCE_BUCKET_MS) -> DataFrame:
+            bucket_ms: int = BOUNCE_BUCKET_MS, starts: str = "is_entry",
+            follows: str = "is_entry") -> DataFrame:
     """Entry pages that bounce, with ``reason`` 'matched' or 'timed_out'.
 
+    ``starts`` and ``follows`` name boolean columns for the two conditions of the pattern:
+    which pages can start a match and which successor completes it (both "is an entry
+    page" by default).
+
     For an entry ``e`` and the next page record ``n`` of its device: 'matched' when ``n`` is
     an entry less than ``within_ms`` later, 'timed_out' when there is no ``n`` or it is at
     least ``within_ms`` later; otherwise no bounce.
@@ -54,12 +59,13 @@ def bounces(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS,
     base = F.floor(F.col("ts") / F.lit(width))
     in_head = (F.col("ts") - base * F.lit(width)) < F.lit(within_ms)
     copies = F.when(in_head, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    spread = (pages.select("seq", "mid", "ts", "page_id", "is_entry", F.explode(copies).alias("copy"))
+    spread = (pages.select("seq", "mid", "ts", "page_id", F.col(starts).alias("_starts"),
+                           F.col(follows).alias("_follows"), F.explode(copies).alias("copy"))
               .withColumn("bucket", base - F.col("copy")))
     w = Window.partitionBy("mid", "bucket").orderBy("ts", "seq")
     nxt = (spread.withColumn("next_ts", F.lead("ts").over(w))
-           .withColumn("next_is_entry", F.lead("is_entry").over(w))
-           .filter((F.col("copy") == 0) & F.col("is_entry")))
+           .withColumn("next_is_entry", F.lead("_follows").over(w))
+           .filter((F.col("copy") == 0) & F.col("_starts")))
     reason = (F.when(F.col("next_ts").isNull() | (F.col("next_ts") - F.col("ts") >= within_ms),
                      "timed_out")
               .when(F.col("next_is_entry"), "matched"))

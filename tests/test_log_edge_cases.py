@@ -128,3 +128,15 @@ def test_bounce_successor_across_buckets(spark):
     assert _bounce_reasons(spark, [("a", edge - 1, "e", True), ("a", edge + 5_000, "f", True),
                                    ("a", edge + 5_500, "n", False)]) == [("e", "matched")]
     assert _bounce_reasons(spark, [("a", edge - 1, "e", True), ("a", edge + 9_998, "n", False)]) == []
+
+
+def test_bounce_conditions_are_columns(spark):
+    # a match needs a successor on the "cart" page instead of another entry page
+    lines = [line("a", T0, page={"page_id": "home"}),
+             line("a", T0 + 2_000, page={"page_id": "cart", "last_page_id": "home"}),
+             line("b", T0, page={"page_id": "home"}),
+             line("b", T0 + 2_000, page={"page_id": "home"})]
+    recs = logs.log_records(logs.parse_log_lines(frame(spark, lines)))
+    pages = visits.visit_pages(recs).withColumn("to_cart", F.col("page_id") == "cart")
+    got = sorted((r.mid, r.ts - T0, r.reason) for r in visits.bounces(pages, follows="to_cart").collect())
+    assert got == [("a", 0, "matched"), ("b", 2_000, "timed_out")]
