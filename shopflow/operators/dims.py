@@ -93,3 +93,18 @@ def cell_history(images: DataFrame) -> DataFrame:
     return cells.select("sink_table", "pk", "column_name", "value",
                         F.col("ts_ms").alias("valid_from_ms"),
                         F.lead("ts_ms").over(w).alias("valid_to_ms"), "seq")
+
+
+def dim_rows(cells: DataFrame) -> DataFrame:
+    """One row per dimension row: sink_table, pk, attrs (column name to value).
+
+    Each group holds the columns of one dimension row, so it is as small as the table is wide.
+    """
+    return cells.groupBy("sink_table", "pk").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("attrs"))
+
+
+def dim_frame_from_rows(rows: DataFrame, sink_table: str, columns: list[str]) -> DataFrame:
+    """One dimension as a wide frame from :func:`dim_rows`."""
+    one = rows.filter(F.col("sink_table") == sink_table)
+    return one.select("pk", *[F.col("attrs").getItem(c).alias(c) for c in columns])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.time import (date_or_datetime_to_ms, datetime_text_to_ms,
                                      whole_years_between)
-from shopflow.operators.dims import dim_frame
+from shopflow.operators.dims import dim_frame, dim_frame_from_rows, dim_rows
 
 MONEY = "decimal(16,2)"
 ORDER_JOIN_LOWER_MS = -2_000
@@ -207,20 +207,27 @@ def _lookup(df: DataFrame, dim: DataFrame, key: str, prefix: str) -> DataFrame:
         .drop(f"{prefix}_pk")
 
 
-def enrich(joined: DataFrame, cells: DataFrame, as_of_ms: int = DEFAULT_AGE_AS_OF_MS) -> DataFrame:
+def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_AGE_AS_OF_MS,
+           rows: DataFrame | None = None) -> DataFrame:
     """Add the twelve dimension columns and ``*_found`` flags to joined order lines.
 
     Lookups read the current dimension state.  The SKU lookup runs first: its row replaces
     the line's sku_name and gives the SPU, trademark and category keys.  Small dimensions
     become broadcasts once adaptive execution has seen their size; users and SKUs can be
     large and skewed (one buyer or one SKU on many lines), which the skew-join split handles.
+    Pass ``rows`` (from :func:`dim_rows`, ideally cut from lineage) to share one
+    aggregation among the six lookups; otherwise each pivots ``cells`` itself.
     """
-    users = dim_frame(cells, "dim_user_info", ["gender", "birthday"])
-    provinces = dim_frame(cells, "dim_base_province", ["name", "area_code", "iso_code", "iso_3166_2"])
-    skus = dim_frame(cells, "dim_sku_info", ["sku_name", "spu_id", "tm_id", "category3_id"])
-    spus = dim_frame(cells, "dim_spu_info", ["spu_name"])
-    cats = dim_frame(cells, "dim_base_category3", ["name"])
-    tms = dim_frame(cells, "dim_base_trademark", ["tm_name"])
+    if rows is not None:
+        frame = lambda table, cols: dim_frame_from_rows(rows, table, cols)
+    else:
+        frame = lambda table, cols: dim_frame(cells, table, cols)
+    users = frame("dim_user_info", ["gender", "birthday"])
+    provinces = frame("dim_base_province", ["name", "area_code", "iso_code", "iso_3166_2"])
+    skus = frame("dim_sku_info", ["sku_name", "spu_id", "tm_id", "category3_id"])
+    spus = frame("dim_spu_info", ["spu_name"])
+    cats = frame("dim_base_category3", ["name"])
+    tms = frame("dim_base_trademark", ["tm_name"])
 
     df = _lookup(joined, users, "user_id", "user")
     birth_ms = date_or_datetime_to_ms(F.col("user__birthday"))
@@ -247,10 +254,10 @@ def enrich(joined: DataFrame, cells: DataFrame, as_of_ms: int = DEFAULT_AGE_AS_O
     return df.drop(*[c for c in df.columns if "__" in c])
 
 
-def order_wide_rows(orders: DataFrame, details: DataFrame, cells: DataFrame,
-                    as_of_ms: int = DEFAULT_AGE_AS_OF_MS) -> DataFrame:
+def order_wide_rows(orders: DataFrame, details: DataFrame, cells: DataFrame | None,
+                    as_of_ms: int = DEFAULT_AGE_AS_OF_MS, rows: DataFrame | None = None) -> DataFrame:
     """Order wide rows with internal columns (order_ts, detail_seq, *_found) kept."""
-    return enrich(interval_join(orders, details), cells, as_of_ms)
+    return enrich(interval_join(orders, details), cells, as_of_ms, rows)
 
 
 def order_wide(rows: DataFrame) -> DataFrame:

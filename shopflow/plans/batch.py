@@ -77,12 +77,13 @@ def valid_payments(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide rows with internal columns; the dimension state is built once and cut from lineage.
 
-    Six lookups read the same cells; without the cut each would rebuild them, since the
-    per-table filter is pushed into the build and the six builds no longer match.
+    Six lookups read the same dimension rows; without the cut each would rebuild them,
+    since the per-table filter is pushed into the build and the six builds no longer match.
     """
     shared_dir(spark)
-    cells = dim_cells(spark, base_dir).checkpoint()
-    return orders.order_wide_rows(valid_orders(spark, base_dir), valid_details(spark, base_dir), cells)
+    rows = dims.dim_rows(dim_cells(spark, base_dir)).checkpoint()
+    return orders.order_wide_rows(valid_orders(spark, base_dir), valid_details(spark, base_dir),
+                                  None, rows=rows)
 
 
 def visit_pages(spark: SparkSession, base_dir: str) -> DataFrame:
