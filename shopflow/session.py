@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,15 +48,15 @@ def build_session(master: str | None = None, app_name: str = "shopflow",
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach: the cluster's ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there; only when it is unset (a laptop or a test run)
-    is a private folder made and set, so lineage cuts and streaming checkpoints always land
-    on storage that survives the loss of an executor.
+    Where it is unset, a folder beside the session's warehouse tables is set instead: the
+    warehouse is on the file system that the executors already share, so lineage cuts and
+    streaming checkpoints survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="shopflow-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
@@ -62,30 +65,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
-    import uuid
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``shopflow`` importable in Python workers, for jobs with Python state functions.
+    """Make ``shopflow`` importable in Python workers, for jobs with Python functions.
 
     Clusters usually ship it with ``--py-files``; when the session has not, the package is
-    zipped once into the shared folder and added with ``addPyFile``.
+    zipped once beside the application and added with ``addPyFile``: executors fetch the
+    archive from the application itself, so no shared file system is involved.
     """
     if spark.conf.get("spark.shopflow.shipped", "false") == "true":
         return
-    import os
-    import zipfile
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/shopflow-{os.getpid()}.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" not in target:
-        with zipfile.ZipFile(target, "w") as zf:
-            for folder, _, files in os.walk(root):
-                for name in files:
-                    if name.endswith(".py") or name.endswith(".sql"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-        spark.sparkContext.addPyFile(target)
+    root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="shopflow-")) / "shopflow.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for source in sorted(root.rglob("*.py")):
+            zf.write(source, source.relative_to(root.parent))
+    spark.sparkContext.addPyFile(str(archive))
     spark.conf.set("spark.shopflow.shipped", "true")

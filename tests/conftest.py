@@ -14,9 +14,10 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session("local[*]", app_name="shopflow-tests", shuffle_partitions=8,
-                            extra_conf={"spark.ui.showConsoleProgress": "false"})
+                            extra_conf={"spark.ui.showConsoleProgress": "false",
+                                        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
