@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopflow.llm.batches import by_pieces
+from shopflow.llm.samples import sampled_texts
 from shopflow.llm.words import utf8
 
 UNKNOWN = "und"
@@ -107,23 +108,17 @@ def _families(means: dict[str, np.ndarray]) -> list[tuple[str, ...]]:
     return sorted(groups)
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang", order: str = "order",
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           per_language: int = 250, longest: int = 50_000) -> LanguageModel:
-    """Fit a model on a bounded sample of ``labelled`` rows.
-
-    Of each language the first ``per_language`` texts by ``order`` (a hash, so that reruns agree) with
-    at most ``longest`` characters are taken.  Null texts and languages take no part.  Without any
-    labelled row every text is of unknown language.
+    """Fit a model on a bounded sample: of each language up to ``per_language`` texts of at most ``longest``
+    characters.  Null texts and languages take no part.  Without any labelled text every text is of
+    unknown language.
     """
-    rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= longest))
-    languages = [r[0] for r in rows.select(lang).distinct().orderBy(lang).collect()]
-    profiles, names = [], []
-    for name in languages:
-        sample = rows.where(F.col(lang) == name).orderBy(order, text).limit(per_language).select(text).collect()
-        profiles += [_profile(r[0]) for r in sample]
-        names += [name] * len(sample)
-    if not names:
+    sample = sampled_texts(docs, docs.withColumn("label", F.col(lang_col)), per_language, longest, id_col, text_col)
+    if not sample:
         return LanguageModel((), np.zeros(((1 << _BITS) + 1, 0)))
+    profiles, names = [_profile(text) for text, _ in sample], [name for _, name in sample]
+    languages = sorted(set(names))
     x, names = np.array(profiles), np.array(names)
     families = _families({n: x[names == n].mean(axis=0) for n in languages})
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-5)

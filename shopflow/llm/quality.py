@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopflow.llm.batches import by_pieces
+from shopflow.llm.samples import sampled_texts
 
 WINDOW = 1024
 
@@ -81,32 +82,30 @@ def _fit(features: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
     return weights
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", order: str = "order",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           per_class: int = 1500, longest: int = 50_000, dictionary_bytes: int = 16_384) -> QualityModel:
-    """Fit a model on a bounded sample of ``labelled`` rows, label 1 for good and 0 for bad.
+    """Fit a model on a bounded sample of labelled documents.
 
-    Of each class the first ``per_class`` texts by ``order`` (a hash, so that reruns agree) with at
-    most ``longest`` characters are taken, at most ``2 * per_class * longest`` characters in all.
-    Half train the dictionaries, half the curve; the classes keep their share of all labels.
-    Null texts and labels other than 0 and 1 take no part.  With no labels, or labels of
-    one class only, every score is the share of good labels (0.5 with none).
+    ``labels(id_col, label)`` says 1 for good and 0 for bad; other labels take no part.  Of each class up to
+    ``per_class`` texts of at most ``longest`` characters are taken.  Half train the dictionaries, half the
+    curve; the classes keep their share of all labels.  With no labels, or labels of one class only,
+    every score is the share of good labels (0.5 with none).
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    labels = labels.where(F.col("label").isin(0, 1))
+    counts = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
     share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
+    sample = sampled_texts(docs, labels, per_class, longest, id_col, text_col)
     fit_on, dictionaries = [], {}
     for value in (0, 1):
-        sample = [r[0] for r in rows.where((F.col(label) == value) & (F.length(text) <= longest))
-                  .orderBy(order, text).limit(per_class).select(text).collect()]
-        fit_on += [(t, value) for t in sample[1::2]]
-        windows = [w for t in sample[0::2] for w in _windows(t)]
+        texts = [text for text, label in sample if label == value]
+        fit_on += [(t, value) for t in texts[1::2]]
+        windows = [w for t in texts[0::2] for w in _windows(t)]
         try:
             dictionaries[value] = zstandard.train_dictionary(dictionary_bytes, windows).as_bytes()
         except (zstandard.ZstdError, ValueError):
             dictionaries[value] = b""  # too few examples for a dictionary
-    constant = float(np.log(share / (1 - share)))
-    if min(counts.get(0, 0), counts.get(1, 0)) < 2 or not fit_on:
-        return QualityModel(b"", b"", (constant, 0.0, 0.0, 0.0, 0.0))
+    if len({value for _, value in fit_on}) < 2:
+        return QualityModel(b"", b"", (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0))
     features = _features([t for t, _ in fit_on], dictionaries[0], dictionaries[1])
     weights = _fit(features, np.array([v for _, v in fit_on], float), share)
     return QualityModel(dictionaries[0], dictionaries[1], tuple(map(float, weights)))

@@ -28,10 +28,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """Model from the quality labels of three of four folds of the documents."""
-    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    labelled = (_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-                .where(fold("doc_id", 4) != 2).withColumn("order", F.xxhash64("doc_id")))
-    return quality.train(labelled)
+    labels = _table(spark, folder, "labels").where(fold("doc_id", 4) != 2).select("doc_id", F.col("quality").alias("label"))
+    return quality.train(_table(spark, folder, "documents"), labels)
 
 
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +62,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; one of three folds of the labels is held out."""
     ship_package(spark)
     docs = _table(spark, folder, "documents")
-    labelled = docs.where(fold("doc_id", 3) != 1).select("text", "lang", F.xxhash64("doc_id").alias("order"))
-    found = language.identify("text", language.train(labelled))
+    found = language.identify("text", language.train(docs.where(fold("doc_id", 3) != 1)))
     return (docs.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), found.alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
 
