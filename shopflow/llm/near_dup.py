@@ -134,7 +134,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
                                F.col("c.part").alias("centre_part")))
         shared = scratch.table(members.join(centres.where("low < high").drop("low", "high"), "bucket"),
                                f"shared-{turn}")
-        pairs = shared.where("part <> centre_part").select("row", "centre").distinct()
+        # written, so that the few pairs of later turns are known to be small and shingles stay in place
+        pairs = scratch.table(shared.where("part <> centre_part").select("row", "centre").distinct(), f"pairs-{turn}")
         alike = F.size(F.array_intersect("shingles", "others"))
         found = (pairs.join(shingles, "row")
                  .join(shingles.select(F.col("row").alias("centre"), F.col("shingles").alias("others")), "centre")

@@ -15,8 +15,10 @@ before each shard.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +40,16 @@ class _Words(dict):
         return number
 
 
+# a word that ends in a letter, and marks after it: tokenizers always part the two
+_MARKED = re.compile(rb"(.*[a-z])([!#$%&*,.:;?|]+)", re.DOTALL)
+
+
 class Encoder:
     """Encodes texts with a tokenizer file, each distinct word once.
 
-    The tokenizers meant here never join characters across white space, so the ids of a text are
-    those of its words.  The memory of words is bounded and starts anew when full.
+    The tokenizers meant here ignore case and never join characters across white space or a letter and a
+    mark after it, so the ids of a text are those of its words.  The memory of words is bounded and
+    starts anew when full.
     """
 
     def __init__(self, tokenizer: str, end_id: int, most_words: int = 1_000_000):
@@ -53,8 +60,10 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids = _Words({None: 0}), np.array([self.end_id], np.uint32)
-        self.words.new, self.ends = [], np.array([0, 1])
+        # number 0 is the end of a document
+        self.words, self.stems = _Words({None: 0}), _Words()
+        self.words.new, self.stems.new, self.stem_ids = [], [], []
+        self.ids, self.ends = np.array([self.end_id], np.uint32), np.array([0, 1])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by the end id, and the number of ids of each."""
@@ -63,24 +72,29 @@ class Encoder:
         flat, stops = [], []
         for text in texts:
             if text:
-                # these four are white space for Python only
-                flat += re.split("[ \t\r\n]+", text) if _SEPARATORS.search(text) else text.split()
+                flat += text.encode("utf-8", "replace").lower().split()
             flat.append(None)
             stops.append(len(flat))
         word = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
         if self.words.new:
-            found = [e.ids for e in self.model.encode_batch_fast(self.words.new, add_special_tokens=False)]
-            self.words.new = []
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        first, size = self.ends[word], self.ends[word + 1] - self.ends[word]
+            self._learn()
+        first = self.ends[word]
+        size = self.ends[word + 1] - first
         total = np.cumsum(size)
-        ids = self.ids[np.repeat(first - total + size, size) + np.arange(total[-1] if len(total) else 0)]
+        ids = self.ids[np.repeat(first - total + size, size) + np.arange(total[-1])]
         return ids, np.diff(total[np.array(stops, np.int64) - 1], prepend=0)
 
-
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+    def _learn(self) -> None:
+        """Encode new words, and of them each distinct stem once."""
+        parts = [found.groups() if (found := _MARKED.fullmatch(word)) else (word,) for word in self.words.new]
+        made_of = [[self.stems[part] for part in pair] for pair in parts]
+        encoded = self.model.encode_batch_fast([stem.decode() for stem in self.stems.new], add_special_tokens=False)
+        self.stem_ids += [array("I", e.ids).tobytes() for e in encoded]
+        self.words.new, self.stems.new = [], []
+        ids = [self.stem_ids[p[0]] if len(p) == 1 else self.stem_ids[p[0]] + self.stem_ids[p[1]] for p in made_of]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
 
 @lru_cache(maxsize=1)
@@ -143,26 +157,26 @@ class Block:
     """One compressed block, for decoding any range of its ids."""
 
     def __init__(self, base: int, width: int, rules: bytes, lengths: bytes, symbols: bytes):
-        self.base = base
-        self.rules = np.frombuffer(rules, "<u4").reshape(-1, 2)
-        self.symbols = np.frombuffer(symbols, f"<u{width}").astype(np.int64)
-        sizes = np.concatenate([np.ones(base, np.int64), np.frombuffer(lengths, "<u4")])
-        self.ends = np.cumsum(sizes[self.symbols])
+        self.symbols = np.frombuffer(symbols, f"<u{width}").astype(np.int32)
+        self.sizes = np.concatenate([np.ones(base, np.int64), np.frombuffer(lengths, "<u4")])
+        self.ends = np.cumsum(self.sizes[self.symbols])
+        expanded: list[tuple[int, ...]] = []
+        for left, right in np.frombuffer(rules, "<u4").reshape(-1, 2).tolist():
+            expanded.append((expanded[left - base] if left >= base else (left,))
+                            + (expanded[right - base] if right >= base else (right,)))
+        self.ids = np.concatenate([np.arange(base, dtype=np.uint32), np.fromiter(chain.from_iterable(expanded), np.uint32)])
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def decode(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block."""
         if stop <= start:
             return np.zeros(0, np.uint32)
         first, last = np.searchsorted(self.ends, [start, stop - 1], "right")
-        ids, skipped = self.symbols[first:last + 1], start - (self.ends[first - 1] if first else 0)
-        while (rules := ids >= self.base).any():  # one level of the grammar at a time
-            places = np.arange(len(ids)) + np.concatenate([[0], np.cumsum(rules)[:-1]])
-            wider = np.empty(len(ids) + rules.sum(), np.int64)
-            wider[places[~rules]] = ids[~rules]
-            pairs = self.rules[ids[rules] - self.base]
-            wider[places[rules]], wider[places[rules] + 1] = pairs[:, 0], pairs[:, 1]
-            ids = wider
-        return ids[skipped:skipped + stop - start].astype(np.uint32)
+        symbols, before = self.symbols[first:last + 1], int(self.ends[first - 1]) if first else 0
+        size = self.sizes[symbols]
+        shift = self.starts[symbols] - (self.ends[first:last + 1] - size - before)
+        ids = self.ids[np.repeat(shift, size) + np.arange(self.ends[last] - before)]
+        return ids[start - before:stop - before]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id",
