@@ -52,7 +52,7 @@ class Encoder:
     starts anew when full.
     """
 
-    def __init__(self, tokenizer: str, end_id: int, most_words: int = 1_000_000):
+    def __init__(self, tokenizer: str, end_id: int, most_words: int = 250_000):
         from tokenizers import Tokenizer
         # a model that is read from its text needs no file on the executors
         self.model, self.end_id, self.most_words = Tokenizer.from_str(tokenizer), end_id, most_words
