@@ -80,7 +80,7 @@ def integer(value: Column) -> Column:
 def integer_or_digits(value: Column) -> Column:
     """A JSON integer, or a string of ASCII digits that fits a BIGINT; else null."""
     as_text = F.try_variant_get(value, "$", "string")
-    digits = F.when((type_name(value) == "STRING") & F.regexp_like(as_text, F.lit(r"^[0-9]+$")),
+    digits = F.when((type_name(value) == "STRING") & F.regexp_like(as_text, F.lit(r"^[0-9]+\z")),
                     as_text.try_cast("bigint"))
     return F.coalesce(integer(value), digits)
 

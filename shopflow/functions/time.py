@@ -11,15 +11,29 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_YEAR_OF_365_DAYS = 365 * MS_PER_DAY
+# 0001-01-01 and the last millisecond of 9999-12-31
+FIRST_MS, LAST_MS = -719_162 * MS_PER_DAY, 2_932_897 * MS_PER_DAY - 1
 
 # A datetime text with two-digit fields: yyyy-MM-dd HH:mm:ss
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def utc_date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond value; null outside the years 1 to 9999.
+
+    Some devices send microseconds or nanoseconds: such a value has no date, and stops no job.
+    """
+    return F.date_from_unix_date(F.floor(_calendar_ms(ms) / F.lit(MS_PER_DAY)).cast("int"))
+
+
+def _calendar_ms(ms: Column) -> Column:
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
+def event_time(ms: Column) -> Column:
+    """Timestamp of an epoch-millisecond value; null outside the years 1 to 9999."""
+    return F.timestamp_millis(_calendar_ms(ms))
 
 
 def utc_date_of_timestamp(ts: Column) -> Column:

@@ -90,7 +90,11 @@ def cell_history(images: DataFrame) -> DataFrame:
     cells = keyed.select("seq", "ts_ms", "sink_table", "pk",
                          F.explode(F.col("image")).alias("column_name", "value"))
     w = Window.partitionBy("sink_table", "pk", "column_name").orderBy("seq")
-    return cells.select("sink_table", "pk", "column_name", "value",
+    # an update repeats the whole row: only changes of the value start an interval
+    before = F.lag(F.struct("value")).over(w)
+    changed = (cells.withColumn("same", F.coalesce(before.isNotNull() & before["value"].eqNullSafe(F.col("value")), F.lit(False)))
+               .filter(~F.col("same")))
+    return changed.select("sink_table", "pk", "column_name", "value",
                         F.col("ts_ms").alias("valid_from_ms"),
                         F.lead("ts_ms").over(w).alias("valid_to_ms"), "seq")
 

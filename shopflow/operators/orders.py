@@ -58,18 +58,20 @@ DIMENSION_KEYS = [("user", "dim_user_info", "user_id"),
                   ("spu", "dim_spu_info", "spu_id"),
                   ("category3", "dim_base_category3", "category3_id"),
                   ("trademark", "dim_base_trademark", "tm_id")]
+LOOKUPS = tuple(name for name, _, _ in DIMENSION_KEYS)
 
 
 # ---- typed parsing -----------------------------------------------------------------------
 
 def _integer(text: Column) -> Column:
-    return F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), text.try_cast("bigint"))
+    return F.when(F.regexp_like(text, F.lit(r"^-?[0-9]+\z")), text.try_cast("bigint"))
 
 
 def _money(text: Column) -> Column:
     wide = text.try_cast("decimal(38,18)")
     money = text.try_cast(MONEY)
-    return F.when(wide.isNotNull() & money.isNotNull() & (wide == money), money)
+    plain = F.regexp_like(text, F.lit(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"))
+    return F.when(plain & wide.isNotNull() & money.isNotNull() & (wide == money), money)
 
 
 def parse_facts(env: DataFrame, table: str, fields: list[tuple[str, str]]) -> DataFrame:
@@ -195,8 +197,14 @@ def dim_lookup(df: DataFrame, cells: DataFrame, sink_table: str, key: str,
     return out if found else out.drop(f"{prefix}_found")
 
 
-def _lookup(df: DataFrame, dim: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Left join of a dimension on ``string(key) = pk``; adds ``<prefix>_found``."""
+def _lookup(df: DataFrame, dim: DataFrame | list[str], key: str, prefix: str) -> DataFrame:
+    """Left join of a dimension on ``string(key) = pk``; adds ``<prefix>_found``.
+
+    In place of a dimension that is not wanted stand the names of its columns, which stay null.
+    """
+    if isinstance(dim, list):
+        nothing = F.lit(None).cast("string")
+        return df.withColumns({f"{prefix}__{c}": nothing for c in dim} | {f"{prefix}_found": F.lit(False)})
     d = dim.withColumnRenamed("pk", f"{prefix}_pk")
     for c in dim.columns:
         if c != "pk":
@@ -208,7 +216,7 @@ def _lookup(df: DataFrame, dim: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_AGE_AS_OF_MS,
-           rows: DataFrame | None = None) -> DataFrame:
+           rows: DataFrame | None = None, lookups: tuple[str, ...] = LOOKUPS) -> DataFrame:
     """Add the twelve dimension columns and ``*_found`` flags to joined order lines.
 
     Lookups read the current dimension state.  The SKU lookup runs first: its row replaces
@@ -216,12 +224,15 @@ def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_A
     become broadcasts once adaptive execution has seen their size; users and SKUs can be
     large and skewed (one buyer or one SKU on many lines), which the skew-join split handles.
     Pass ``rows`` (from :func:`dim_rows`, ideally cut from lineage) to share one
-    aggregation among the six lookups; otherwise each pivots ``cells`` itself.
+    aggregation among the six lookups; otherwise each pivots ``cells`` itself.  ``lookups`` names
+    the dimensions wanted; the columns of the others are null and their tables are not read.
     """
     if rows is not None:
-        frame = lambda table, cols: dim_frame_from_rows(rows, table, cols)
+        read = lambda table, cols: dim_frame_from_rows(rows, table, cols)
     else:
-        frame = lambda table, cols: dim_frame(cells, table, cols)
+        read = lambda table, cols: dim_frame(cells, table, cols)
+    wanted = {table for name, table, _ in DIMENSION_KEYS if name in lookups}
+    frame = lambda table, cols: read(table, cols) if table in wanted else cols
     users = frame("dim_user_info", ["gender", "birthday"])
     provinces = frame("dim_base_province", ["name", "area_code", "iso_code", "iso_3166_2"])
     skus = frame("dim_sku_info", ["sku_name", "spu_id", "tm_id", "category3_id"])
@@ -255,9 +266,10 @@ def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_A
 
 
 def order_wide_rows(orders: DataFrame, details: DataFrame, cells: DataFrame | None,
-                    as_of_ms: int = DEFAULT_AGE_AS_OF_MS, rows: DataFrame | None = None) -> DataFrame:
+                    as_of_ms: int = DEFAULT_AGE_AS_OF_MS, rows: DataFrame | None = None,
+                    lookups: tuple[str, ...] = LOOKUPS) -> DataFrame:
     """Order wide rows with internal columns (order_ts, detail_seq, *_found) kept."""
-    return enrich(interval_join(orders, details), cells, as_of_ms, rows)
+    return enrich(interval_join(orders, details), cells, as_of_ms, rows, lookups)
 
 
 def order_wide(rows: DataFrame) -> DataFrame:

@@ -89,12 +89,13 @@ def _finish_route(joined: DataFrame) -> DataFrame:
     payload = F.when(F.col("route") == "dim",
                      project_image(F.col("after"), F.col("sink_columns"))).otherwise(F.col("after"))
     reason = F.when(F.col("route") == "unrouted",
-                    F.when(F.col("sink_type").isNull(), "no_rule").otherwise("unsupported_sink"))
+                    F.when(F.col("has_rule").isNull(), "no_rule").otherwise("unsupported_sink"))
     return (routed
             .withColumn("payload", payload)
             .withColumn("columns", F.array_sort(F.map_keys(F.col("payload"))))
             .withColumn("reason", reason)
-            .withColumn("sink_table", F.when(F.col("route") != "unrouted", F.col("sink_table"))))
+            .withColumn("sink_table", F.when(F.col("route") != "unrouted", F.col("sink_table")))
+            .drop("has_rule"))
 
 
 def route_changes(env: DataFrame, rules: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def route_changes(env: DataFrame, rules: DataFrame) -> DataFrame:
     """
     kept = drop_deletes(env)
     r = rules.select(F.col("source_table").alias("table_name"), F.col("operate_type").alias("type"),
-                     "sink_type", "sink_table", "sink_columns", "primary_key")
+                     "sink_type", "sink_table", "sink_columns", "primary_key", F.lit(True).alias("has_rule"))
     return _finish_route(kept.join(r, ["table_name", "type"], "left"))
 
 
@@ -120,7 +121,8 @@ def route_changes_as_of(env: DataFrame, rule_env: DataFrame) -> DataFrame:
     """
     versions = rule_versions(rule_env).filter(F.col("action") == "set").select(
         F.col("source_table").alias("v_table"), F.col("operate_type").alias("v_type"),
-        "valid_from", "valid_to", "sink_type", "sink_table", "sink_columns", "primary_key")
+        "valid_from", "valid_to", "sink_type", "sink_table", "sink_columns", "primary_key",
+        F.lit(True).alias("has_rule"))
     kept = drop_deletes(env)
     cond = ((kept.table_name == versions.v_table) & (kept.type == versions.v_type)
             & (kept.ts_ms >= versions.valid_from)

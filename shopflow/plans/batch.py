@@ -74,6 +74,13 @@ def valid_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.valid_facts(orders.parse_payments(env))
 
 
+def order_lines(spark: SparkSession, base_dir: str, *lookups: str) -> DataFrame:
+    """Order wide rows for a report that needs only some of the dimensions, or none."""
+    cells = dim_cells(spark, base_dir) if lookups else None
+    return orders.order_wide(orders.order_wide_rows(
+        valid_orders(spark, base_dir), valid_details(spark, base_dir), cells, lookups=lookups))
+
+
 def order_wide_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide rows with internal columns; the dimension state is built once and cut from lineage.
 
@@ -354,11 +361,11 @@ def dwm_payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def province_daily_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.province_daily_orders(dwm_order_wide(spark, base_dir))
+    return reports.province_daily_orders(order_lines(spark, base_dir, "province"))
 
 
 def sku_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sku_daily_sales(dwm_order_wide(spark, base_dir))
+    return reports.sku_daily_sales(order_lines(spark, base_dir))
 
 
 def top_skus_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -366,7 +373,7 @@ def top_skus_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_trademark_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.category_trademark_sales(dwm_order_wide(spark, base_dir))
+    return reports.category_trademark_sales(order_lines(spark, base_dir, "sku", "category3", "trademark"))
 
 
 def order_payment_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +385,7 @@ def hourly_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_demographic_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.user_demographic_orders(dwm_order_wide(spark, base_dir))
+    return reports.user_demographic_orders(order_lines(spark, base_dir, "user"))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

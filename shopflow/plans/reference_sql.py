@@ -600,6 +600,9 @@ SELECT seq, table_name, type, route, sink_table, list_sort(map_keys(payload)) AS
 DIM_CELL_HISTORY = "WITH " + _RULES + """
 SELECT sink_table, pk, column_name, value, ts_ms AS valid_from_ms,
   lead(ts_ms) OVER (PARTITION BY sink_table, pk, column_name ORDER BY seq) AS valid_to_ms, seq
-FROM (SELECT seq, ts_ms, sink_table, payload[primary_key] AS pk, unnest(map_entries(payload)) AS c
-      FROM routed WHERE route = 'dim') t, LATERAL (SELECT c.key AS column_name, c.value AS value)
-WHERE pk IS NOT NULL"""
+FROM (SELECT *, row_number() OVER w AS version, lag(value) OVER w AS earlier
+      FROM (SELECT seq, ts_ms, sink_table, payload[primary_key] AS pk, unnest(map_entries(payload)) AS c
+            FROM routed WHERE route = 'dim') t, LATERAL (SELECT c.key AS column_name, c.value AS value)
+      WHERE pk IS NOT NULL
+      WINDOW w AS (PARTITION BY sink_table, pk, column_name ORDER BY seq))
+WHERE version = 1 OR earlier IS DISTINCT FROM value"""

@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from shopflow.operators import cdc, dims, routing
 from shopflow.streaming.sinks import exists, list_dirs, read_published, remove_own, rename, write_batch_once
 
-REDELIVERY_ALLOWANCE = "10 minutes"
 
-
-def envelope_stream(raw: DataFrame, database: str | None = None,
-                    allowance: str = REDELIVERY_ALLOWANCE) -> DataFrame:
+def envelope_stream(raw: DataFrame, database: str | None = None) -> DataFrame:
     """Envelopes from a change-record stream, re-deliveries of a seq dropped.
 
-    A re-delivered record repeats its commit time, so deduplicating within a watermark on
-    commit time drops the copy either as a duplicate (key still in state) or as late (key
-    already expired) while keeping the state bounded.
+    Positions are remembered for as long as the job lives, whatever the commit times: a change
+    that is first delivered hours behind the others (an incremental snapshot, a delayed
+    partition) is kept.  The state is one number per change, held in RocksDB off the heap.
     """
-    timed = raw.withColumn("commit_time", F.timestamp_millis(F.col("ts_ms"))).withWatermark(
-        "commit_time", allowance)
-    deduped = timed.dropDuplicatesWithinWatermark(["seq"])
+    deduped = raw.dropDuplicates(["seq"])
     classified = cdc.classify_changes_once(deduped)
     env = cdc.envelopes(classified)
     if database is not None:

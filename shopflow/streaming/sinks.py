@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.functions.time import event_time
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -25,11 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder into place; a file system that refuses raises, and the source stays."""
     fs, p = _fs(spark, src)
     _, q = _fs(spark, dst)
     fs.mkdirs(q.getParent())
-    return fs.rename(p, q)
+    if not fs.rename(p, q):
+        raise OSError(f"could not rename {src} to {dst}")
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -91,4 +95,4 @@ def debug_print(df: DataFrame, label: str, truncate: bool = False):
 def with_event_time(df: DataFrame, ms_col: str, delay: str, name: str = "event_time") -> DataFrame:
     """Event time from an epoch-millisecond column with a bounded-disorder watermark."""
     from pyspark.sql import functions as F
-    return df.withColumn(name, F.timestamp_millis(F.col(ms_col))).withWatermark(name, delay)
+    return df.withColumn(name, event_time(F.col(ms_col))).withWatermark(name, delay)
