@@ -180,7 +180,7 @@ class Block:
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id",
-                 text_col: str = "text", block_tokens: int = 1 << 21) -> None:
+                 text_col: str = "text", block_tokens: int = 1 << 20) -> None:
     """Write the token ids of every whole text to a new store at ``path``, in ascending order of ids.
 
     Each document is closed by ``end_id``.  Null texts are empty.  Rows with a null id come first;
