@@ -55,8 +55,16 @@ def change_quarantine(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select("seq", "topic", "op", "reason")
 
 
-def envelopes(classified: DataFrame) -> DataFrame:
-    """Well-formed records as envelopes; a missing image becomes an empty map."""
+def dirty_changes(classified: DataFrame) -> DataFrame:
+    """Malformed records verbatim, with the reason."""
+    return classified.filter(F.col("reason").isNotNull()).select("seq", "topic", "op", "ts_ms", "before", "after", "reason")
+
+
+def envelopes(classified: DataFrame, *extra: Column) -> DataFrame:
+    """Well-formed records as envelopes; a missing image becomes an empty map.
+
+    ``extra`` columns of the raw record follow, such as an image's own text.
+    """
     parts = F.split(F.col("topic"), r"\.", -1)
     kind = (F.when(F.col("op_lower").isin("c", "r"), "insert")
             .when(F.col("op_lower") == "u", "update")
@@ -68,7 +76,7 @@ def envelopes(classified: DataFrame) -> DataFrame:
                     kind.alias("type"),
                     F.coalesce(J.text_map(F.col("before_doc")), empty_map()).alias("before"),
                     F.coalesce(J.text_map(F.col("after_doc")), empty_map()).alias("after"),
-                    "ts_ms"))
+                    "ts_ms", *extra))
 
 
 def topic_part(index: int) -> Column:

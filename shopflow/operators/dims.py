@@ -78,6 +78,21 @@ def create_dim_tables(spark, schemas: DataFrame, properties: DataFrame, root: st
     return created
 
 
+def publish_dim_tables(spark, cells: DataFrame, tables: list[str], root: str) -> None:
+    """Write the current rows of each table to its folder under ``root`` and point the table there.
+
+    The new version is complete before its table names it, so readers see the old rows or the new
+    ones.  ``root`` is fresh for each run; the folders of earlier versions stay.
+    """
+    from shopflow.functions.names import check_identifier
+    for table in tables:
+        name = check_identifier(table)
+        columns = spark.table(name).columns
+        dim_frame(cells, table, columns).select(*columns).write.mode("append").parquet(f"{root}/{name}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{root}/{name}'")
+        spark.catalog.refreshTable(name)
+
+
 def cell_history(images: DataFrame) -> DataFrame:
     """Every value each dimension cell has held, with the commit-time interval it held it.
 

@@ -185,3 +185,41 @@ def split_log(parsed: DataFrame) -> DataFrame:
     out = records.select("seq", F.explode(rows).alias("r")).select("seq", "r.*")
     fixed = fix_new_visitor(out, first_new_claims(log_records(parsed)))
     return fixed.select(*SPLIT_COLUMNS)
+
+
+# ---- whole records -------------------------------------------------------------------------
+
+RECORD_COLUMNS = ("stream", "seq", "display_index", "ts", "common", "start", "page", "err", "actions", "display")
+
+
+def whole_records(records: DataFrame) -> DataFrame:
+    """Start, page and display records with every field the app sent, known or not.
+
+    Objects are maps from field name to text.  ``common`` has the corrected ``is_new`` where it has one.
+    A page record keeps all but its displays; each of these is a record of its own with the
+    page's ``page_id``.
+    """
+    def fields(value: Column, path: str) -> Column:
+        return J.texts_of(F.try_variant_get(value, path, "map<string,variant>"))
+
+    doc, no_map = F.col("doc"), F.lit(None).cast("map<string,string>")
+    main = F.struct(
+        F.when(F.col("is_start"), "start").otherwise("page").alias("stream"), F.lit(None).cast("int").alias("display_index"),
+        F.col("ts"), *[fields(doc, f"$[0].{name}").alias(name) for name in ("common", "start", "page", "err")],
+        F.transform(F.try_variant_get(doc, "$[0].actions", "array<variant>"), lambda el: fields(el, "$")).alias("actions"),
+        no_map.alias("display"), F.col("is_new_claimed"))
+
+    def display(el: Column, i: Column) -> Column:
+        sent = F.coalesce(fields(el, "$"), F.create_map().cast("map<string,string>"))
+        stamped = F.map_concat(F.map_filter(sent, lambda k, _: k != "page_id"), F.create_map(F.lit("page_id"), F.col("page_id")))
+        return F.struct(
+            F.lit("display").alias("stream"), i.alias("display_index"), F.lit(None).cast("long").alias("ts"),
+            *[no_map.alias(name) for name in ("common", "start", "page", "err")],
+            F.lit(None).cast("array<map<string,string>>").alias("actions"), stamped.alias("display"),
+            F.lit(None).cast("string").alias("is_new_claimed"))
+
+    displays = F.transform(F.coalesce(displays_of(doc), F.array().cast("array<variant>")), display)
+    rows = F.when(F.col("is_start"), F.array(main)).otherwise(F.concat(F.array(main), displays))
+    flagged = fix_new_visitor(records.select("seq", F.explode(rows).alias("r")).select("seq", "r.*"), first_new_claims(records))
+    common = F.transform_values("common", lambda k, v: F.when(k == "is_new", F.col("is_new")).otherwise(v))
+    return flagged.withColumn("common", common).select(*RECORD_COLUMNS)

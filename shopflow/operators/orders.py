@@ -74,41 +74,67 @@ def _money(text: Column) -> Column:
     return F.when(plain & wide.isNotNull() & money.isNotNull() & (wide == money), money)
 
 
+def _typed(image: Column, fields: list[tuple[str, str]]) -> tuple[list[Column], Column, Column]:
+    """The typed fields of an image, its create_ts, and the sorted names of the fields at fault."""
+    cols, bad = [], []
+    create_ts = datetime_text_to_ms(image.getItem("create_time"))
+    for name, kind in fields:
+        raw = image.getItem(name)
+        typed = _integer(raw) if kind == "int" else _money(raw) if kind == "money" else raw
+        cols.append(typed.alias(name))
+        if name == "create_time":
+            bad.append(F.when(create_ts.isNull(), name))
+        elif name == "id":
+            bad.append(F.when(typed.isNull(), name))
+        elif kind != "text":
+            bad.append(F.when(raw.isNotNull() & typed.isNull(), name))
+    return cols, create_ts, F.array_sort(F.array_compact(F.array(*bad)))
+
+
 def parse_facts(env: DataFrame, table: str, fields: list[tuple[str, str]]) -> DataFrame:
-    """Typed rows of one fact table with ``create_ts`` and ``dirty_reason``.
+    """Typed rows of one fact table with ``create_ts`` and ``bad_fields``.
 
-    Reads the after image of insert envelopes.  ``dirty_reason`` names the first field that
-    is missing (id, create_time) or fails its type; it is null on valid rows.
+    Reads the after image of insert envelopes.  ``bad_fields`` lists the fields that are missing
+    (id, create_time) or fail their type; it is empty on valid rows.
     """
     rows = env.filter((F.col("table_name") == table) & (F.col("type") == "insert"))
-    img = F.col("after")
-    cols, checks = [], []
-    for name, kind in fields:
-        raw = img.getItem(name)
-        if kind == "int":
-            typed = _integer(raw)
-        elif kind == "money":
-            typed = _money(raw)
-        else:
-            typed = raw
-        cols.append(typed.alias(name))
-        if kind in ("int", "money"):
-            checks.append((raw.isNotNull() & typed.isNull(), name))
-    create_ts = datetime_text_to_ms(img.getItem("create_time"))
-    reason = F.when(img.getItem("id").isNull(), "missing id").when(
-        img.getItem("create_time").isNull(), "missing create_time").when(
-        create_ts.isNull(), "bad create_time")
-    for failed, name in checks:
-        reason = reason.when(failed, f"bad {name}")
-    return rows.select("seq", *cols, create_ts.alias("create_ts"), reason.alias("dirty_reason"))
+    cols, create_ts, bad_fields = _typed(F.col("after"), fields)
+    return rows.select("seq", *cols, create_ts.alias("create_ts"), bad_fields.alias("bad_fields"))
 
 
 def valid_facts(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("dirty_reason").isNull()).drop("dirty_reason")
+    return parsed.filter(F.size("bad_fields") == 0).drop("bad_fields")
+
 
+FACT_FIELDS = {"order_info": ORDER_FIELDS, "order_detail": DETAIL_FIELDS, "payment_info": PAYMENT_FIELDS}
 
-def dirty_facts(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("dirty_reason").isNotNull())
+
+def dirty_facts(env: DataFrame) -> DataFrame:
+    """Orders, lines and payments that cannot be typed: seq, table_name, bad_fields, after.
+
+    ``env`` also carries ``after_text``, the image as it was delivered.  It is returned unchanged as
+    ``after``, so that a fact can be mended and replayed.
+    """
+    bad_fields = F.coalesce(*[F.when(F.col("table_name") == table, _typed(F.col("after"), fields)[2])
+                              for table, fields in FACT_FIELDS.items()])
+    return (env.filter(F.col("type") == "insert")
+            .select("seq", "table_name", bad_fields.alias("bad_fields"), F.col("after_text").alias("after"))
+            .filter(F.size("bad_fields") > 0))
+
+
+def status_updates(env: DataFrame) -> DataFrame:
+    """Typed status updates of orders: one row per update envelope of ``order_info``.
+
+    Updates without an integer id, or with an operate_time that is no ``yyyy-MM-dd HH:mm:ss`` time,
+    are left out.
+    """
+    after, before = F.col("after"), F.col("before")
+    operated = after.getItem("operate_time")
+    return (env.filter((F.col("table_name") == "order_info") & (F.col("type") == "update"))
+            .select("seq", _integer(after.getItem("id")).alias("order_id"), before.getItem("order_status").alias("old_status"),
+                    after.getItem("order_status").alias("new_status"), operated.alias("operate_time"),
+                    datetime_text_to_ms(operated).alias("operate_ts"))
+            .filter("order_id IS NOT NULL AND (operate_time IS NULL OR operate_ts IS NOT NULL)"))
 
 
 def parse_orders(env: DataFrame) -> DataFrame:

@@ -179,3 +179,31 @@ def user_demographic_orders(wide: DataFrame) -> DataFrame:
     return (per_order.withColumn("age_band", age_band(F.col("user_age")))
             .groupBy("user_gender", "age_band")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(SUM_MONEY).alias("amount")))
+
+
+def page_dwell_daily(pages: DataFrame) -> DataFrame:
+    """Views, timed views, and mean and median of during_ms per day and page.
+
+    Equal times are counted first, so a page that holds a third of all views sends one row per
+    distinct time, and the exact median is read from these counts.
+    """
+    times = pages.groupBy("event_date", "page_id", "during_ms").agg(F.count(F.lit(1)).alias("n"))
+    timed = F.when(F.col("during_ms").isNotNull(), F.col("n"))
+    return times.groupBy("event_date", "page_id").agg(
+        F.sum("n").alias("views"), F.coalesce(F.sum(timed), F.lit(0).cast("long")).alias("timed_views"),
+        (F.sum(F.col("during_ms").cast("double") * timed) / F.sum(timed)).alias("mean_ms"),
+        F.percentile("during_ms", 0.5, F.col("n")).alias("median_ms"))
+
+
+def visitor_retention_daily(visits: DataFrame) -> DataFrame:
+    """Per first day of a device and number of days since: devices that visit, of all of that day.
+
+    ``visits`` has one row per device and day; visits without a date take no part.
+    """
+    dated = visits.filter(F.col("visit_date").isNotNull())
+    first = dated.groupBy("mid").agg(F.min("visit_date").alias("cohort_date"))
+    days = (dated.join(first, "mid").groupBy("cohort_date", F.datediff("visit_date", "cohort_date").alias("day_number"))
+            .agg(F.count(F.lit(1)).alias("devices")))
+    cohorts = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_devices"))
+    return days.join(cohorts, "cohort_date").select("cohort_date", "day_number", "devices", "cohort_devices",
+                                                    (F.col("devices") / F.col("cohort_devices")).alias("retention"))

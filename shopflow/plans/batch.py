@@ -213,6 +213,21 @@ def page_transitions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.page_transitions_daily(logs.page_records(log_records(spark, base_dir)))
 
 
+def page_dwell_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time spent on each page per day, with exact medians."""
+    return reports.page_dwell_daily(logs.page_records(log_records(spark, base_dir)).filter("has_page"))
+
+
+def visitor_retention_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the devices first seen on a day that visit again on each later day."""
+    return reports.visitor_retention_daily(dwm_unique_visit(spark, base_dir))
+
+
+def dwd_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start, page and display records with every field the app sent."""
+    return logs.whole_records(log_records(spark, base_dir))
+
+
 def display_exposure_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.display_exposure_daily(logs.display_rows(log_records(spark, base_dir)))
 
@@ -322,6 +337,20 @@ def payment_info_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_payments(spark, base_dir).select(*orders.PAYMENT_PARSE_COLUMNS)
 
 
+def fact_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, order lines and payments that cannot be typed, as delivered, with the fields at fault."""
+    raw = read_change_feed(spark, base_dir).filter(
+        (cdc.topic_part(1) == SHOP) & cdc.topic_part(2).isin(*orders.FACT_FIELDS) & F.lower("op").isin(*INSERTS))
+    return orders.dirty_facts(cdc.envelopes(cdc.classify_changes(raw), F.col("after").alias("after_text")))
+
+
+def dwd_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order status updates that the live rules send to a topic, typed."""
+    env = shop_envelopes(spark, base_dir, ["order_info"], ("u",))
+    routed = routing.route_changes(env, live_rules(spark, base_dir))
+    return orders.status_updates(routed.filter(F.col("route") == "fact"))
+
+
 def order_detail_interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     j = orders.interval_join(valid_orders(spark, base_dir), valid_details(spark, base_dir))
     return j.select(*orders.ORDER_WIDE_ORDER_COLUMNS, *orders.ORDER_WIDE_DETAIL_COLUMNS)
