@@ -89,16 +89,15 @@ def text_map(doc: Column) -> Column:
     """The wrapped object as ``map<string,string>``.
 
     Strings stay as they are, integers become digits, other numbers the text of the same
-    numeric value (``10.50`` gives ``10.5``) and always show that they are no integers (``33.0``
-    stays ``33.0``), nested values become their JSON text, JSON null a null.
+    numeric value (``10.50`` gives ``10.5``), nested values their JSON text, JSON null a null.
     Going through variant keeps every digit of large decimals, which a direct
     ``from_json`` to a string map would round through a double.
     """
-    return texts_of(F.try_variant_get(doc, "$[0]", "map<string,variant>"))
+    return F.try_variant_get(doc, "$[0]", "map<string,string>")
 
 
 def texts_of(fields: Column) -> Column:
-    """A map of variants as :func:`text_map` writes it."""
+    """A map of variants as texts; unlike :func:`text_map` it keeps ``33.0`` apart from ``33``."""
     def value_text(_, value: Column) -> Column:
         found = F.try_variant_get(value, "$", "string")
         whole = F.startswith(type_name(value), F.lit("DECIMAL")) & ~F.contains(found, F.lit("."))

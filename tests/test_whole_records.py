@@ -26,7 +26,7 @@ def test_records_keep_every_field(spark):
 
 def test_each_fact_is_typed_or_in_quarantine(spark):
     good = {"id": 1, "user_id": "2", "total_amount": 33.0, "create_time": "2026-06-01 10:00:00"}
-    images = [good, good | {"id": 33.0}, good | {"user_id": "x", "total_amount": 1.234}, {"id": None}, good | {"province_id": None}]
+    images = [good, good | {"id": "33.0"}, good | {"user_id": "x", "total_amount": 1.234}, {"id": None}, good | {"province_id": None}]
     raw = spark.createDataFrame([(i, "s.shop.order_info", "c", 1, None, json.dumps(x)) for i, x in enumerate(images)],
                                 "seq long, topic string, op string, ts_ms long, before string, after string")
     env = cdc.envelopes(cdc.classify_changes(raw), F.col("after").alias("after_text"))
