@@ -56,12 +56,18 @@ def log_fields(parsed: DataFrame) -> DataFrame:
             .withColumn("page_id", J.text(doc, "page.page_id"))
             .withColumn("last_page_id", J.text(doc, "page.last_page_id"))
             .withColumn("item", J.text(doc, "page.item"))
+            .withColumn("item_type", J.text(doc, "page.item_type"))
             .withColumn("during_ms", J.integer(J.node(doc, "page.during_ms")))
             .withColumn("entry", J.text(doc, "start.entry"))
             .withColumn("loading_ms", J.integer(J.node(doc, "start.loading_ms")))
             .withColumn("event_date", utc_date_of_ms(F.col("ts"))))
 
 
+def with_common(records: DataFrame, *names: str) -> DataFrame:
+    """Records with further fields of their ``common`` object, as text."""
+    return records.withColumns({name: J.text(F.col("doc"), f"common.{name}") for name in names})
+
+
 def displays_of(doc: Column) -> Column:
     """The ``displays`` array as ``array<variant>``; null when absent or not an array."""
     return F.try_variant_get(doc, "$[0].displays", "array<variant>")

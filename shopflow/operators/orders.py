@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.time import (date_or_datetime_to_ms, datetime_text_to_ms,
+from shopflow.functions.time import (date_or_datetime_to_ms, datetime_text_to_ms, utc_date_of_ms,
                                      whole_years_between)
 from shopflow.operators.dims import dim_frame, dim_frame_from_rows, dim_rows
 
@@ -137,6 +137,63 @@ def status_updates(env: DataFrame) -> DataFrame:
             .filter("order_id IS NOT NULL AND (operate_time IS NULL OR operate_ts IS NOT NULL)"))
 
 
+STATUS_TIMES = {"paid_time": "1002", "cancelled_time": "1003", "finished_time": "1004"}
+
+
+def order_lifecycle(env: DataFrame) -> DataFrame:
+    """One row per order: its current status, and when it was created, paid, cancelled and finished.
+
+    ``env`` holds insert and update envelopes of ``order_info``; images without an integer id are
+    skipped.  Times stay text.  ``pay_seconds`` is null unless both times are real times.
+    """
+    after = F.col("after")
+    images = env.select("seq", _integer(after.getItem("id")).alias("order_id"),
+                        *[after.getItem(c).alias(c) for c in ("order_status", "create_time", "operate_time")])
+    reached = [F.min_by("operate_time", F.when(F.col("order_status") == status, F.col("seq"))).alias(name)
+               for name, status in STATUS_TIMES.items()]
+    seconds = (datetime_text_to_ms(F.col("paid_time")) - datetime_text_to_ms(F.col("create_time"))) / 1000
+    return (images.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(F.max_by(F.struct("order_status", "create_time"), "seq").alias("last"), *reached,
+                 F.count(F.lit(1)).alias("changes"))
+            .select("order_id", "last.*", *STATUS_TIMES, "changes")
+            .withColumn("pay_seconds", seconds.cast("long")))
+
+
+def list_prices(env: DataFrame) -> DataFrame:
+    """seq, sku_id, list_price of every after image of ``sku_info`` that has a valid id and price."""
+    after = F.col("after")
+    return (env.select("seq", _integer(after.getItem("id")).alias("sku_id"), _money(after.getItem("price")).alias("list_price"))
+            .filter("sku_id IS NOT NULL AND list_price IS NOT NULL"))
+
+
+def paid_updates(env: DataFrame) -> DataFrame:
+    """seq, order_id of the updates that mark an order as paid."""
+    after = F.col("after")
+    return (env.filter((F.col("type") == "update") & (after.getItem("order_status") == STATUS_TIMES["paid_time"]))
+            .select("seq", _integer(after.getItem("id")).alias("order_id")))
+
+
+CART_FIELDS = [("id", "int"), ("user_id", "int"), ("create_time", "time")]
+
+
+def valid_carts(env: DataFrame) -> DataFrame:
+    """Carts with a valid id and create_time, and a valid or no user."""
+    return valid_facts(parse_facts(env, "cart_info", CART_FIELDS))
+
+
+SKU_EVENTS = {"cart_info": "carts", "favor_info": "favors", "comment_info": "comments"}
+
+
+def sku_events(env: DataFrame) -> DataFrame:
+    """stat_date, sku_id, kind of the carts, favourites and comments inserted for a SKU."""
+    after, kinds = F.col("after"), F.create_map(*[F.lit(x) for pair in SKU_EVENTS.items() for x in pair])
+    created = utc_date_of_ms(datetime_text_to_ms(after.getItem("create_time")))
+    return (env.filter((F.col("type") == "insert") & F.col("table_name").isin(*SKU_EVENTS))
+            .select(created.alias("stat_date"), _integer(after.getItem("sku_id")).alias("sku_id"),
+                    kinds[F.col("table_name")].alias("kind"))
+            .filter("stat_date IS NOT NULL AND sku_id IS NOT NULL"))
+
+
 def parse_orders(env: DataFrame) -> DataFrame:
     """Order rows with create_date (yyyy-MM-dd) and create_hour (HH) cut from create_time."""
     p = parse_facts(env, "order_info", ORDER_FIELDS)

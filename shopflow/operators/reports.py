@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.time import utc_date_of_ms, utc_date_of_timestamp
+from shopflow.functions.time import MS_PER_DAY, event_time, utc_date_of_ms, utc_date_of_timestamp
 
 SUM_MONEY = "decimal(26,2)"
 
@@ -149,14 +149,18 @@ def category_trademark_sales(wide: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"))
 
 
-def order_payment_conversion(orders: DataFrame, payments: DataFrame,
-                             within_ms: int = 15 * 60 * 1000) -> DataFrame:
+def paid_in_time(orders: DataFrame, payments: DataFrame, within_ms: int = 15 * 60 * 1000) -> DataFrame:
+    """create_date, order_id and ``paid``: whether a payment came within ``within_ms`` of the order."""
     o = orders.select(F.col("id").alias("order_id"), "create_date", F.col("create_ts").alias("order_ts"))
     p = payments.select(F.col("order_id").alias("p_order_id"), F.col("create_ts").alias("pay_ts"))
     j = o.join(p, o.order_id == p.p_order_id, "left").withColumn(
         "paid", F.coalesce(p.pay_ts.between(o.order_ts, o.order_ts + F.lit(within_ms)), F.lit(False)))
-    per_order = j.groupBy("create_date", "order_id").agg(F.max("paid").alias("paid"))
-    return (per_order.groupBy("create_date")
+    return j.groupBy("create_date", "order_id").agg(F.max("paid").alias("paid"))
+
+
+def order_payment_conversion(orders: DataFrame, payments: DataFrame,
+                             within_ms: int = 15 * 60 * 1000) -> DataFrame:
+    return (paid_in_time(orders, payments, within_ms).groupBy("create_date")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("paid").cast("bigint")).alias("paid_in_time"))
             .withColumn("conversion", F.col("paid_in_time") / F.col("orders")))
 
@@ -207,3 +211,93 @@ def visitor_retention_daily(visits: DataFrame) -> DataFrame:
     cohorts = first.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_devices"))
     return days.join(cohorts, "cohort_date").select("cohort_date", "day_number", "devices", "cohort_devices",
                                                     (F.col("devices") / F.col("cohort_devices")).alias("retention"))
+
+
+def search_keyword_daily(pages: DataFrame) -> DataFrame:
+    """Searches and searching devices per day and keyword, whatever its case and white space."""
+    typed = F.trim(F.regexp_replace(F.lower("item"), r"[ \t\r\n]+", " "))
+    searches = (pages.filter(F.col("item_type") == "keyword").withColumn("keyword", typed)
+                .filter(F.col("keyword") != ""))
+    per_device = searches.groupBy("event_date", "keyword", "mid").agg(F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy("event_date", "keyword").agg(F.sum("n").alias("searches"), F.count(F.lit(1)).alias("devices"))
+
+
+VISITOR_GROUP = ["stat_hour", "ver", "ch", "area", "is_new"]
+
+
+def visitor_stats(pages: DataFrame, visits: DataFrame, bounces: DataFrame) -> DataFrame:
+    """Hourly page views, devices, visits, entries, bounces and time spent by version, channel, area and flag.
+
+    ``pages`` has the corrected ``is_new``; ``visits`` and ``bounces`` name by ``seq`` the page records
+    that they count, so each counts in the group of its own record.
+    """
+    hour_ms = 3_600_000
+    marks = (visits.select("seq", F.lit(1).alias("visit"), F.lit(0).alias("bounce"))
+             .unionByName(bounces.select("seq", F.lit(0).alias("visit"), F.lit(1).alias("bounce")))
+             .groupBy("seq").agg(F.max("visit").alias("visit"), F.max("bounce").alias("bounce")))
+    hour = event_time(F.floor(F.col("ts") / F.lit(hour_ms)) * F.lit(hour_ms))
+    per_device = (pages.withColumn("stat_hour", hour).join(marks, "seq", "left")
+                  .groupBy(*VISITOR_GROUP, "mid")
+                  .agg(F.count(F.lit(1)).alias("page_views"), F.sum("visit").alias("unique_visits"),
+                       F.sum(F.col("is_entry").cast("long")).alias("entries"), F.sum("bounce").alias("bounces"),
+                       F.sum("during_ms").alias("during_ms")))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0).cast("long")).alias(name)
+    return per_device.groupBy(*VISITOR_GROUP).agg(
+        total("page_views"), F.count(F.lit(1)).alias("devices"), total("unique_visits"), total("entries"),
+        total("bounces"), F.sum("during_ms").alias("during_ms"))
+
+
+PRODUCT_COUNTS = ["displays", "detail_views", "carts", "favors", "comments", "orders", "units", "amount", "paid_orders"]
+
+
+def product_stats(displays: DataFrame, pages: DataFrame, shop_events: DataFrame, order_lines: DataFrame,
+                  paid: DataFrame) -> DataFrame:
+    """Daily displays, detail views, carts, favourites, comments, orders and paid orders per SKU.
+
+    ``shop_events`` has ``stat_date, sku_id, kind`` with kind carts, favors or comments; ``order_lines``
+    are orders joined with their lines and ``paid`` tells which of these orders were paid in time.  Each
+    source is counted by itself, so only one row per day and SKU of each reaches the last grouping.
+    """
+    item_sku = F.when(F.regexp_like("item", F.lit(r"^[0-9]+\z")), F.col("item").try_cast("long")).alias("sku_id")
+    seen = (displays.filter(F.col("item_type") == "sku_id")
+            .select(F.col("event_date").alias("stat_date"), item_sku, F.lit("displays").alias("kind")))
+    viewed = (pages.filter((F.col("page_id") == "detail") & (F.col("item_type") == "sku_id"))
+              .select(F.col("event_date").alias("stat_date"), item_sku, F.lit("detail_views").alias("kind")))
+    events = seen.unionByName(viewed).unionByName(shop_events.select("stat_date", "sku_id", "kind"))
+    per_order = (order_lines.groupBy("create_date", "sku_id", "order_id")
+                 .agg(F.sum("sku_num").alias("units"), F.sum("split_total_amount").alias("amount"))
+                 .join(paid, ["create_date", "order_id"], "left"))
+    sold = (per_order.groupBy(F.col("create_date").cast("date").alias("stat_date"), "sku_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("amount").alias("amount"),
+                 F.sum(F.col("paid").cast("long")).alias("paid_orders")))
+    counted = events.groupBy("stat_date", "sku_id").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in PRODUCT_COUNTS[:5]])
+    both = counted.unionByName(sold, allowMissingColumns=True).filter(F.col("sku_id").isNotNull())
+    kind_of = lambda name: SUM_MONEY if name == "amount" else "long"
+    return both.groupBy("stat_date", "sku_id").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast(kind_of(name)).alias(name) for name in PRODUCT_COUNTS])
+
+
+def cart_abandonment_daily(carts: DataFrame, orders: DataFrame, within_ms: int = MS_PER_DAY) -> DataFrame:
+    """Per day the carts that no order of the same user follows within ``within_ms``.
+
+    Carts and orders of one user and second are combined first.  The next order is then looked for
+    within one period of a user and the period after it, so even the busiest user's rows are spread.
+    """
+    period = F.floor(F.col("ts") / F.lit(within_ms))
+    put = (carts.groupBy("user_id", F.col("create_ts").alias("ts"), F.substring("create_time", 1, 10).alias("create_date"))
+           .agg(F.count(F.lit(1)).alias("carts"))
+           .select("user_id", "ts", "create_date", "carts", F.lit(None).cast("long").alias("order_ts"), period.alias("period")))
+    bought = (orders.filter(F.col("user_id").isNotNull()).select("user_id", F.col("create_ts").alias("ts")).distinct()
+              .select("user_id", "ts", F.lit(None).cast("string").alias("create_date"), F.lit(None).cast("long").alias("carts"),
+                      F.col("ts").alias("order_ts"), F.explode(F.array(period, period - 1)).alias("period")))
+    later = Window.partitionBy("user_id", "period").orderBy(F.col("ts").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # carts without a user meet no order: they need no window, and would share one
+    known = (put.filter(F.col("user_id").isNotNull()).unionByName(bought)
+             .withColumn("next_order", F.min("order_ts").over(later)).filter(F.col("carts").isNotNull()))
+    unknown = put.filter(F.col("user_id").isNull()).withColumn("next_order", F.lit(None).cast("long"))
+    followed = F.coalesce(F.col("next_order") - F.col("ts") <= within_ms, F.lit(False))
+    return (known.unionByName(unknown).groupBy("create_date")
+            .agg(F.sum("carts").alias("carts"), F.sum(F.when(followed, 0).otherwise(F.col("carts"))).alias("abandoned"))
+            .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts")))

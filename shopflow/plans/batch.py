@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.names import to_camel_case
 from shopflow.session import shared_dir
-from shopflow.operators import cdc, dims, logs, orders, ordering, reports, routing, visits
+from shopflow.operators import audits, cdc, dims, logs, orders, ordering, reports, routing, visits
 from shopflow.sources import archive
 from shopflow.sources.tables import read_change_feed, read_log, read_rule_feed
 
@@ -223,6 +223,30 @@ def visitor_retention_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.visitor_retention_daily(dwm_unique_visit(spark, base_dir))
 
 
+def search_keyword_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What visitors search for each day, however they type it."""
+    return reports.search_keyword_daily(visit_pages(spark, base_dir))
+
+
+def dws_visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly visitor figures by app version, channel, area and corrected new-visitor flag."""
+    records = log_records(spark, base_dir)
+    pages = visits.visit_pages(records)
+    flagged = logs.fix_new_visitor(logs.with_common(pages, "ver", "ch", "area"), logs.first_new_claims(records))
+    return reports.visitor_stats(flagged, visits.unique_visits(pages.filter(F.col("is_entry"))), visits.bounces(pages))
+
+
+def dws_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily figures per SKU from the log and the shop database, from first display to payment."""
+    records = log_records(spark, base_dir)
+    placed = valid_orders(spark, base_dir)
+    events = orders.sku_events(shop_envelopes(spark, base_dir, list(orders.SKU_EVENTS), INSERTS))
+    return reports.product_stats(
+        logs.display_rows(records), visits.visit_pages(records), events,
+        orders.interval_join(placed, valid_details(spark, base_dir)),
+        reports.paid_in_time(placed, valid_payments(spark, base_dir)))
+
+
 def dwd_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start, page and display records with every field the app sent."""
     return logs.whole_records(log_records(spark, base_dir))
@@ -432,3 +456,33 @@ def dim_cell_history(spark: SparkSession, base_dir: str) -> DataFrame:
     dim_tables = rules.filter(F.col("sink_type") == "hbase").select(F.col("source_table").alias("table_name"))
     env = cdc.change_envelopes(read_change_feed(spark, base_dir), SHOP, table_filter=dim_tables)
     return dims.cell_history(routing.dim_images(routing.route_changes(env, rules), with_time=True))
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order with the times of its statuses and its current status."""
+    return orders.order_lifecycle(shop_envelopes(spark, base_dir, ["order_info"], (*INSERTS, "u")))
+
+
+def cart_abandonment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day the share of carts that no order of the same user follows within a day."""
+    carts = orders.valid_carts(shop_envelopes(spark, base_dir, ["cart_info"], INSERTS))
+    return reports.cart_abandonment_daily(carts, valid_orders(spark, base_dir))
+
+
+# ---- audits ----------------------------------------------------------------------------------
+
+def cdc_gap_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes that show that the feed has lost an earlier change of the same row."""
+    return audits.change_gaps(cdc_envelopes(spark, base_dir))
+
+
+def order_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines sold at another price than the SKU's list price at that time."""
+    prices = orders.list_prices(shop_envelopes(spark, base_dir, ["sku_info"], (*INSERTS, "u")))
+    return audits.price_differences(valid_details(spark, base_dir), prices)
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that do not fit their order, and orders marked paid that have no payment."""
+    marked = orders.paid_updates(shop_envelopes(spark, base_dir, ["order_info"], ("u",)))
+    return audits.payment_issues(valid_orders(spark, base_dir), valid_payments(spark, base_dir), marked)

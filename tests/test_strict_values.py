@@ -8,7 +8,7 @@ from shopflow.functions.time import datetime_text_to_ms, event_time, utc_date_of
 from shopflow.operators import dims, orders, routing
 from shopflow.plans import batch
 from shopflow.streaming import sinks
-from shopflow.streaming.logs import decide_bounces
+from shopflow.streaming.logs import decide_pages
 
 
 def one(spark, column):
@@ -53,9 +53,9 @@ def test_a_refused_rename_keeps_the_batch(spark, tmp_path):
 
 def test_a_page_that_came_first_still_ends_a_later_entry():
     # the other page arrives, the watermark stands before it, then its entry page arrives
-    out, keep = decide_bounces("m", [(10_000, 1, False, "p")], 9_000, 10_000, final=False)
-    assert (out, keep) == ([], [(10_000, 1, False, "p")])
-    out, _ = decide_bounces("m", sorted([*keep, (9_500, 2, True, "home")]), 30_000, 10_000, final=False)
+    out, keep = decide_pages("m", [(10_000, 1, False, False, "p")], 9_000, 10_000, final=False)
+    assert (out, keep) == ([], [(10_000, 1, False, False, "p")])
+    out, _ = decide_pages("m", sorted([*keep, (9_500, 2, True, True, "home")]), 30_000, 10_000, final=False)
     assert out == []
 
 
