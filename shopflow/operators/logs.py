@@ -45,12 +45,19 @@ def log_records(parsed: DataFrame) -> DataFrame:
     return log_fields(parsed.filter(F.col("valid")))
 
 
+def claims_new(doc: Column) -> Column:
+    """Whether ``common.is_new`` is exactly the text "1"; the number 1 is no claim."""
+    sent = J.node(doc, "common.is_new")
+    return F.coalesce((F.try_variant_get(sent, "$", "string") == "1") & (J.type_name(sent) == "STRING"), F.lit(False))
+
+
 def log_fields(parsed: DataFrame) -> DataFrame:
     """The record fields of :func:`log_records` on every line (null on dirty lines)."""
     doc = F.col("doc")
     start_text = J.text(doc, "start")
     return (parsed
             .withColumn("is_new_claimed", J.text(doc, "common.is_new"))
+            .withColumn("claims_new", claims_new(doc))
             .withColumn("is_start", F.coalesce(start_text, F.lit("")) != "")
             .withColumn("has_page", J.is_object(J.node(doc, "page")))
             .withColumn("page_id", J.text(doc, "page.page_id"))
@@ -128,13 +135,13 @@ def first_new_claims(records: DataFrame) -> DataFrame:
     A hash aggregate with map-side combine, so a device sending a third of all lines costs
     one partial row per map task rather than one oversized group.
     """
-    return (records.filter(F.col("is_new_claimed") == "1")
+    return (records.filter("claims_new")
             .groupBy("mid").agg(F.min(F.struct("ts", "seq")).alias("first"))
             .select(F.col("first.seq").alias("seq"), F.lit(True).alias("keeps_claim")))
 
 
-def corrected_is_new(claimed: Column, keeps_claim: Column) -> Column:
-    return F.when(claimed == "1", F.when(keeps_claim, "1").otherwise("0")).otherwise(claimed)
+def corrected_is_new(claimed: Column, claims: Column, keeps_claim: Column) -> Column:
+    return F.when(claims, F.when(keeps_claim, "1").otherwise("0")).otherwise(claimed)
 
 
 def fix_new_visitor(rows: DataFrame, first_claims: DataFrame) -> DataFrame:
@@ -143,13 +150,13 @@ def fix_new_visitor(rows: DataFrame, first_claims: DataFrame) -> DataFrame:
     Joins on ``seq``, which is unique and spreads evenly, so hot devices cause no skew.
     """
     joined = rows.join(first_claims, "seq", "left")
-    return joined.withColumn("is_new", corrected_is_new(F.col("is_new_claimed"),
-                                                        F.col("keeps_claim"))).drop("keeps_claim")
+    return joined.withColumn("is_new", corrected_is_new(F.col("is_new_claimed"), F.col("claims_new"),
+                                                        F.col("keeps_claim"))).drop("keeps_claim", "claims_new")
 
 
 def new_visitor_flags(records: DataFrame) -> DataFrame:
     """seq, mid, is_new_claimed, is_new for every valid record."""
-    rows = records.select("seq", "mid", "is_new_claimed")
+    rows = records.select("seq", "mid", "is_new_claimed", "claims_new")
     return fix_new_visitor(rows, first_new_claims(records)).select(
         "seq", "mid", "is_new_claimed", "is_new")
 
@@ -170,20 +177,20 @@ def split_log(parsed: DataFrame) -> DataFrame:
     main = F.struct(
         F.when(F.col("is_start"), "start").otherwise("page").alias("stream"),
         F.lit(None).cast("int").alias("display_index"),
-        F.col("mid"), F.col("is_new_claimed"), F.col("page_id"), F.col("item"), F.col("ts"))
+        F.col("mid"), F.col("is_new_claimed"), F.col("claims_new"), F.col("page_id"), F.col("item"), F.col("ts"))
     displays = F.transform(
         F.coalesce(displays_of(F.col("doc")), F.array().cast("array<variant>")),
         lambda el, i: F.struct(
             F.lit("display").alias("stream"), i.alias("display_index"),
             F.lit(None).cast("string").alias("mid"),
-            F.lit(None).cast("string").alias("is_new_claimed"),
+            F.lit(None).cast("string").alias("is_new_claimed"), F.lit(False).alias("claims_new"),
             F.col("page_id").alias("page_id"),
             F.try_variant_get(el, "$.item", "string").alias("item"),
             F.lit(None).cast("bigint").alias("ts")))
     dirty = F.struct(
         F.lit("dirty").alias("stream"), F.lit(None).cast("int").alias("display_index"),
         F.lit(None).cast("string").alias("mid"), F.lit(None).cast("string").alias("is_new_claimed"),
-        F.lit(None).cast("string").alias("page_id"), F.lit(None).cast("string").alias("item"),
+        F.lit(False).alias("claims_new"), F.lit(None).cast("string").alias("page_id"), F.lit(None).cast("string").alias("item"),
         F.lit(None).cast("bigint").alias("ts"))
     rows = (F.when(~F.col("valid"), F.array(dirty))
             .when(F.col("is_start"), F.array(main))
@@ -213,7 +220,7 @@ def whole_records(records: DataFrame) -> DataFrame:
         F.when(F.col("is_start"), "start").otherwise("page").alias("stream"), F.lit(None).cast("int").alias("display_index"),
         F.col("ts"), *[fields(doc, f"$[0].{name}").alias(name) for name in ("common", "start", "page", "err")],
         F.transform(F.try_variant_get(doc, "$[0].actions", "array<variant>"), lambda el: fields(el, "$")).alias("actions"),
-        no_map.alias("display"), F.col("is_new_claimed"))
+        no_map.alias("display"), F.col("is_new_claimed"), F.col("claims_new"))
 
     def display(el: Column, i: Column) -> Column:
         sent = F.coalesce(fields(el, "$"), F.create_map().cast("map<string,string>"))
@@ -222,7 +229,7 @@ def whole_records(records: DataFrame) -> DataFrame:
             F.lit("display").alias("stream"), i.alias("display_index"), F.lit(None).cast("long").alias("ts"),
             *[no_map.alias(name) for name in ("common", "start", "page", "err")],
             F.lit(None).cast("array<map<string,string>>").alias("actions"), stamped.alias("display"),
-            F.lit(None).cast("string").alias("is_new_claimed"))
+            F.lit(None).cast("string").alias("is_new_claimed"), F.lit(False).alias("claims_new"))
 
     displays = F.transform(F.coalesce(displays_of(doc), F.array().cast("array<variant>")), display)
     rows = F.when(F.col("is_start"), F.array(main)).otherwise(F.concat(F.array(main), displays))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.names import to_camel_case
 from shopflow.session import shared_dir
 from shopflow.operators import audits, cdc, dims, logs, orders, ordering, reports, routing, visits
-from shopflow.sources import archive
+from shopflow.sources import archive, broker
 from shopflow.sources.tables import read_change_feed, read_log, read_rule_feed
 
 SHOP = "shop"
@@ -199,7 +199,7 @@ def daily_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily visits split into new and returning by the corrected new-visitor flag."""
     records = log_records(spark, base_dir)
     pages = visits.visit_pages(records)
-    uv = visits.unique_visits(pages.filter(F.col("is_entry")), extra=("is_new_claimed",))
+    uv = visits.unique_visits(pages.filter(F.col("is_entry")), extra=("is_new_claimed", "claims_new"))
     flagged = logs.fix_new_visitor(uv, logs.first_new_claims(records))
     return reports.daily_unique_visitors(flagged)
 
@@ -295,6 +295,12 @@ def cdc_route_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.fact_payloads(routed_changes(spark, base_dir))
 
 
+def message_broker_io(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every routed fact as a message to the topic that its rule names, keyed by the row's id."""
+    facts = routing.fact_payloads(routed_changes(spark, base_dir))
+    return broker.to_messages(facts, F.col("sink_table"), "payload", F.col("payload")["id"])
+
+
 def dim_column_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.dim_images(routed_changes(spark, base_dir)).select("seq", "sink_table", "image")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions import json as J
 from shopflow.functions.time import datetime_text_to_ms, event_time, utc_date_of_ms
-from shopflow.operators import dims, orders, routing
+from shopflow.operators import dims, logs, orders, routing
 from shopflow.plans import batch
 from shopflow.streaming import sinks
 from shopflow.streaming.logs import decide_pages
@@ -23,6 +23,14 @@ def test_trailing_line_breaks_are_no_part_of_a_value(spark):
     assert str(one(spark, orders._money(F.lit("1.5")))) == "1.50"
 
 
+def test_only_the_text_1_claims_a_new_visitor(spark):
+    lines = spark.createDataFrame([(n, '{"common":{"mid":"m","is_new":%s},"ts":%d,"page":{}}' % (v, n))
+                                   for n, v in enumerate(['1', '"1"', '"1"', 'true', 'null'])], "seq long, line string")
+    records = logs.log_records(logs.parse_log_lines(lines))
+    flags = {r.seq: r.is_new for r in logs.new_visitor_flags(records).collect()}
+    assert flags == {0: "1", 1: "1", 2: "0", 3: "true", 4: None}
+
+
 def test_a_clock_in_nanoseconds_has_no_date(spark):
     for value in (1_780_272_000_000_000_000, 1_780_272_000_000_000):
         assert one(spark, utc_date_of_ms(F.lit(value))) is None
