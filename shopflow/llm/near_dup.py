@@ -21,6 +21,7 @@ from shopflow.llm.scratch import Scratch
 from shopflow.llm.words import mix, runs, words
 
 BANDS, BAND_ROWS = 24, 5
+_COUNTERS = 1 << 18
 _SIGNATURE = pa.struct([("words", pa.int64()), ("copy_a", pa.int64()), ("copy_b", pa.int64()),
                         ("bands", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
 _SQL_SIGNATURE = ("struct<words: bigint, copy_a: bigint, copy_b: bigint, bands: array<bigint>,"
@@ -98,6 +99,59 @@ def signature(text: str | Column, shingle: int = 5) -> Column:
     return sign(text)
 
 
+def _alike(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs(row, centre)`` that are similar enough, as links ``a, b``."""
+    alike = F.size(F.array_intersect("shingles", "others"))
+    return (pairs.join(shingles, "row")
+            .join(shingles.select(F.col("row").alias("centre"), F.col("shingles").alias("others")), "centre")
+            .where(F.least(F.size("shingles"), F.size("others"))
+                   >= similarity * F.greatest(F.size("shingles"), F.size("others")))
+            .where(alike * (1 + similarity) >= similarity * (F.size("shingles") + F.size("others")) - 1e-9)
+            .select(F.col("row").alias("a"), F.col("centre").alias("b")))
+
+
+def _rare_first(shingles: str | Column, counts: np.ndarray, similarity: float) -> Column:
+    """The shingles of each text, rarest first, as far as a similar text must share one of them."""
+    @F.arrow_udf("array<int>")
+    def cut(lists: pa.Array) -> pa.Array:
+        values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((values, counts[values & (len(counts) - 1)], owner))
+        place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        kept = place <= (1 - similarity) * sizes[owner] + 1e-6
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner[kept], minlength=len(sizes)))])
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values[order][kept]))
+    return cut(shingles)
+
+
+def _rare_pairs(texts: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    """Pairs ``row, centre`` of different parts of ``texts(row, part, shingles)``, no similar pair left out.
+
+    Two sets that share ``n`` members share one among the first ``size - n + 1`` members of each,
+    in any order common to all sets.  With rare shingles first, texts that have only a frequent
+    passage in common do not meet.
+    """
+    texts = scratch.table(texts.select("row", "part", "shingles"), "left")
+    # counts by the last bits of a shingle: any order is right, and this one is small however many texts there are
+    found = (texts.select(F.explode("shingles").alias("shingle"))
+             .groupBy(F.col("shingle").bitwiseAND(F.lit(_COUNTERS - 1)).alias("counter")).count().toArrow())
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["count"].to_numpy()
+    rare = scratch.table(texts.select("row", "part", F.size("shingles").alias("size"),
+                                      F.posexplode(_rare_first("shingles", counts, similarity)).alias("place", "shingle")), "rare")
+    # the smaller text of a pair shares at least this part of its own shingles
+    least = 2 * similarity / (1 + similarity)
+    small = (rare.where(F.col("place") <= (1 - least) * F.col("size") + 1e-6)
+             .select("shingle", F.col("row").alias("centre"), F.col("part").alias("centre_part"),
+                     F.col("size").alias("centre_size"), F.col("place").alias("centre_place")))
+    common = similarity / (1 + similarity) * (F.col("size") + F.col("centre_size")) - 1e-6
+    return (rare.join(small, "shingle")
+            .where((F.col("part") != F.col("centre_part")) & (F.col("centre_size") >= similarity * F.col("size") - 1e-6)
+                   & (F.struct("centre_size", "centre") < F.struct("size", "row"))
+                   & (F.col("place") <= F.col("size") - common) & (F.col("centre_place") <= F.col("centre_size") - common))
+            .select("row", "centre").distinct())
+
+
 def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = 0.8, shingle: int = 5) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``similarity`` or more.
@@ -109,8 +163,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
     Texts with the same words are one group, repeated rows and ids included.
 
     Copies are represented by one row from the start.  Within a bucket of equal bands every
-    document is compared with one centre, never with all others; buckets that still hold several
-    groups get new centres until a turn links nothing more.
+    document is compared with one centre, which then leaves the bucket; buckets that still hold
+    several groups get new centres until a turn links nothing more.  By then large groups are
+    whole, and ``_rare_pairs`` finds the pairs left in buckets of several groups.
     """
     signed = scratch.table(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
@@ -136,14 +191,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
                                f"shared-{turn}")
         # written, so that the few pairs of later turns are known to be small and shingles stay in place
         pairs = scratch.table(shared.where("part <> centre_part").select("row", "centre").distinct(), f"pairs-{turn}")
-        alike = F.size(F.array_intersect("shingles", "others"))
-        found = (pairs.join(shingles, "row")
-                 .join(shingles.select(F.col("row").alias("centre"), F.col("shingles").alias("others")), "centre")
-                 .where(F.least(F.size("shingles"), F.size("others"))
-                        >= similarity * F.greatest(F.size("shingles"), F.size("others")))
-                 .where(alike * (1 + similarity) >= similarity * (F.size("shingles") + F.size("others")) - 1e-9)
-                 .select(F.col("row").alias("a"), F.col("centre").alias("b")))
-        found = scratch.table(found, f"links-{turn}")
+        found = scratch.table(_alike(pairs, shingles, similarity), f"links-{turn}")
+        shared = shared.where("row <> centre")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
@@ -151,6 +200,14 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
         members = (shared.select("row", "bucket").join(parts, "row", "left")
                    .select("row", "bucket", F.coalesce("component", "row").alias("part")))
         turn += 1
+    several = (shared.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+               .where("low < high").select("bucket"))
+    left = shared.join(several, "bucket", "left_semi").select("row", "part").distinct()
+    pairs = scratch.table(_rare_pairs(left.join(shingles, "row"), scratch, similarity), "pairs-left")
+    found = scratch.table(_alike(pairs, shingles, similarity), "links-left")
+    if not found.isEmpty():
+        links = found if links is None else links.unionByName(found)
+        parts = components(links, scratch, "groups-left").withColumnRenamed("node", "row")
     rows = signed.select("row", "doc_id", *keys).join(copies, keys, "left")
     if links is not None:
         rows = rows.join(parts.withColumnRenamed("row", "lead"), "lead", "left")

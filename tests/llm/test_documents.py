@@ -82,6 +82,16 @@ def test_near_duplicates_equal_all_pairs(spark, docs, rows, empty):
     assert near_dup.near_duplicates(empty, Scratch(spark, "test")).count() == 0
 
 
+def test_near_duplicates_among_texts_with_a_long_common_passage(spark):
+    # invented texts: all share 170 words (similarity 0.72), and 100 pairs share 14 words more (0.83)
+    passage = " ".join(f"common{i}" for i in range(170))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    texts = [(i, f"{passage} {own(f'pair{i // 2}', 14)} {own(f'text{i}', 18)}") for i in range(200)]
+    texts += [(i, f"{passage} {own(f'text{i}', 32)}") for i in range(200, 1000)]
+    found = near_dup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), Scratch(spark, "test"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 2 * 2 if i < 200 else i for i, _ in texts}
+
+
 def test_signatures_estimate_probability_jaccard():
     elements, weights = np.arange(40, dtype=np.uint64), np.ones(40)
     owner = np.repeat([0, 1], 30)
