@@ -4,9 +4,9 @@ Texts are multisets of word shingles.  Every shingle starts a Poisson process wh
 number of times it occurs; each arrival falls on one random register of the signature, and a
 register keeps the shingle that reached it first.  Arrivals later than every register's time
 change nothing, so the processes stop early.  Two texts agree in a register with the probability
-Jaccard similarity of their shingle weights.  Texts that agree in a whole band of registers are
-candidates, and a candidate counts only if the Jaccard similarity of the distinct shingles is high
-enough.
+Jaccard similarity of their shingle weights.  A second signature gives every distinct shingle the
+weight 1.  Texts that agree in a whole band of registers of either signature are candidates, and a
+candidate counts only if the Jaccard similarity of the distinct shingles is high enough.
 """
 
 from __future__ import annotations
@@ -53,6 +53,15 @@ def prob_minhash(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, own
     return kept.reshape(owners, registers)
 
 
+def _bands(kept: np.ndarray) -> np.ndarray:
+    """One key for each band of registers, one row per signature."""
+    kept = kept.reshape(len(kept), BANDS, BAND_ROWS)
+    band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(kept), 1))
+    for i in range(BAND_ROWS):
+        band = mix(band * _ODD + kept[:, :, i])
+    return band
+
+
 def _sign(texts: pa.Array, shingle: int) -> pa.Array:
     found = words(texts)
     n, codes, bounds = len(texts), found.codes, found.bounds
@@ -79,14 +88,19 @@ def _sign(texts: pa.Array, shingle: int) -> pa.Array:
     weight = np.diff(np.append(new, len(key))).astype(np.float64)
     owner = (key[new] >> np.uint64(40)).astype(np.int64)
     element = key[new] & np.uint64((1 << 40) - 1)
-    kept = prob_minhash(owner, element, weight, n, BANDS * BAND_ROWS).reshape(n, BANDS, BAND_ROWS)
-    band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (n, 1))
-    for i in range(BAND_ROWS):
-        band = mix(band * _ODD + kept[:, :, i])
+    # the weights make a difference only to texts that repeat a shingle
+    single = prob_minhash(owner, element, np.ones(len(owner)), n, BANDS * BAND_ROWS)
+    repeats = np.bincount(owner, weight > 1, minlength=n) > 0
+    own, member = np.cumsum(repeats) - 1, repeats[owner]
+    weighted = single.copy()
+    weighted[repeats] = prob_minhash(own[owner[member]], element[member], weight[member], int(repeats.sum()), BANDS * BAND_ROWS)
+    band = np.concatenate([_bands(single), _bands(weighted)], axis=1)
+    differs = np.concatenate([np.ones((n, BANDS), bool), band[:, :BANDS] != band[:, BANDS:]], axis=1)
+    ends = np.concatenate([[0], np.cumsum(differs.sum(axis=1))]).astype(np.int32)
     held = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]).astype(np.int32)
     return pa.StructArray.from_arrays(
         [pa.array(sizes, pa.int64()), pa.array(copy_a.view(np.int64)), pa.array(copy_b.view(np.int64)),
-         pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(band.view(np.int64).ravel())),
+         pa.ListArray.from_arrays(pa.array(ends), pa.array(band[differs].view(np.int64))),
          pa.ListArray.from_arrays(pa.array(held), pa.array((element >> np.uint64(8)).astype(np.uint32).view(np.int32)))],
         fields=list(_SIGNATURE))
 

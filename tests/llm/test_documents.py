@@ -92,6 +92,14 @@ def test_near_duplicates_among_texts_with_a_long_common_passage(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 2 * 2 if i < 200 else i for i, _ in texts}
 
 
+def test_near_duplicates_that_repeat_a_line_unequally(spark):
+    # invented texts: both of a pair have the same distinct shingles, one of them repeats a line far more often
+    line = "again and again this line "
+    texts = [(i, " ".join(f"w{i // 2}x{k}" for k in range(300)) + " " + line * (10 if i % 2 else 1000)) for i in range(40)]
+    found = near_dup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), Scratch(spark, "test"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 2 * 2 for i in range(40)}
+
+
 def test_signatures_estimate_probability_jaccard():
     elements, weights = np.arange(40, dtype=np.uint64), np.ones(40)
     owner = np.repeat([0, 1], 30)
