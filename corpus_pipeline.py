@@ -38,10 +38,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str, least:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates; texts without words are all kept."""
     ship_package(spark)
-    groups = near_dup.near_duplicates(docs, Scratch(spark, "drop-near-duplicates"))
-    row = _free(docs, "row")
-    return (docs.withColumn(row, F.monotonically_increasing_id())
-            .join(groups.where("not first").select(F.col("row").alias(row)), row, "left_anti").select(*docs.columns))
+    scratch, row = Scratch(spark, "drop-near-duplicates"), _free(docs, "row")
+    rows = scratch.numbered(docs, row)
+    groups = near_dup.near_duplicates(rows, scratch, row_col=row)
+    return rows.join(groups.where("not first").select(F.col("row").alias(row)), row, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that bring the sources to their target weights, repeated or cut in blocks."""
-    return mixing.mixed_documents(docs, mixing.mix_sources(docs, Scratch(spark, "mix-to-weights")))
+    scratch, row = Scratch(spark, "mix-to-weights"), _free(docs, "row")
+    rows = scratch.numbered(docs, row)
+    mix = mixing.mix_sources(rows, scratch, row_col=row)
+    return mixing.mixed_documents(rows, mix, row_col=row).select(*docs.columns)
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -77,23 +77,25 @@ def _permuted(i: Column, n: Column, seed: Column) -> Column:
 
 def mix_sources(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", weights: tuple[int, ...] = (1, 2, 3), most: int = 3,
-                block_words: int = 256, shard_slots: int = 1024, seed: int = 7) -> Mix:
+                block_words: int = 256, shard_slots: int = 1024, seed: int = 7,
+                row_col: str | None = None) -> Mix:
     """Plan a mix of ``docs`` whose sources have the sizes of ``source_targets``.
 
-    Reruns over the same rows agree.  A null text has no words and is never taken; null
+    Reruns over the same rows agree, however the rows are split: documents are ordered by a hash of
+    id and text.  ``row_col`` holds a unique number of each row; without it rows are numbered while
+    reading.  A null text has no words and is never taken; null
     sources are one source.  The words taken of a source are its target, rounded.
     """
     sizes = scratch.table(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                    F.col(source_col).alias("source"), word_count(text_col).alias("size")), "sizes")
+        docs.select((F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), F.col(id_col).alias("id"),
+                    F.xxhash64(F.lit(seed), id_col, text_col).alias("order"), F.col(source_col).alias("source"), word_count(text_col).alias("size")), "sizes")
     targets = scratch.table(source_targets(sizes, weights, most).withColumn(
         "quota", F.least(F.round("target").cast("long"), F.col("source_size") * most)), "targets")
     # running sums over a stream: within chunks of about 2,000 documents, then over the chunks
     chunks = sizes.count() // 2000 + 1
-    order = F.xxhash64(F.lit(seed), "row")
     placed = (sizes.join(targets.select("source_no", "source"), sizes.source.eqNullSafe(targets.source))
-              .select("row", "id", "source_no", "size", order.alias("order"),
-                      F.pmod(order, F.lit(chunks)).alias("chunk")))
+              .select("row", "id", "source_no", "size", "order",
+                      F.pmod("order", F.lit(chunks)).alias("chunk")))
     inner = Window.partitionBy("source_no", "chunk").orderBy("order", "row")
     outer = Window.partitionBy("source_no").orderBy("chunk")
     heads = (placed.groupBy("source_no", "chunk").agg(F.sum("size").alias("held"))
@@ -167,12 +169,13 @@ def words_taken(mix: Mix) -> DataFrame:
             .select("id", "source", "size", "source_size", "target", "taken"))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix, text_col: str = "text") -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` with the text that the mix takes.
 
     A document comes once for every turn of its source that takes any of its words, with its
     whole text where all its blocks are taken and else with the words of those that are.  ``docs``
-    must be the rows that the mix was planned on.
+    must be the rows that the mix was planned on, with the same ``row_col``.  It may be left out only
+    for rows that are split alike at every read; those of files are not.
     """
     cut = F.least(F.col("high"), F.col("words"))
     offset = F.col("block") * mix.block_words - F.col("begin")
@@ -186,6 +189,6 @@ def mixed_documents(docs: DataFrame, mix: Mix, text_col: str = "text") -> DataFr
     pieces = F.regexp_extract_all(F.col("d.doc")[text_col], F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     joined = F.array_join(F.flatten(F.transform("t.parts", lambda p: F.slice(pieces, p["start"] + 1, p["length"]))), "")
     text = F.when(F.col("t.taken") == F.col("t.size"), F.col("d.doc")[text_col]).otherwise(F.ltrim(joined))
-    rows = docs.select(F.monotonically_increasing_id().alias(row), F.struct("*").alias("doc"))
+    rows = docs.select((F.col(row_col) if row_col else F.monotonically_increasing_id()).alias(row), F.struct("*").alias("doc"))
     return (rows.alias("d").join(taken.alias("t"), F.col(f"d.{row}") == F.col("t.row"))
             .select(*[(text if n == text_col else F.col("d.doc")[n]).alias(n) for n in names]))

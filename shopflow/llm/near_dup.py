@@ -167,11 +167,11 @@ def _rare_pairs(texts: DataFrame, scratch: Scratch, similarity: float) -> DataFr
 
 
 def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
-                    similarity: float = 0.8, shingle: int = 5) -> DataFrame:
+                    similarity: float = 0.8, shingle: int = 5, row_col: str | None = None) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of ``similarity`` or more.
 
-    Returns ``row, doc_id, class_id, first``, one row per document: ``row`` numbers the rows of
-    ``docs`` as ``monotonically_increasing_id`` does, ``class_id`` is the smallest id of the group
+    Returns ``row, doc_id, class_id, first``, one row per document: ``row`` is the unique
+    number in ``row_col``, or a number made while reading if there is none, ``class_id`` is the smallest id of the group
     and ``first`` marks one row of each group.  Groups are joined by chains of similar documents.
     Texts without words, null ones included, are like no other text: each is its own group.
     Texts with the same words are one group, repeated rows and ids included.
@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
     whole, and ``_rare_pairs`` finds the pairs left in buckets of several groups.
     """
     signed = scratch.table(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+        docs.select((F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), F.col(id_col).alias("doc_id"),
                     signature(text_col, shingle).alias("s")).select("row", "doc_id", "s.*"), "signatures")
     keys = ["copy_a", "copy_b", "words"]
     copies = scratch.table(signed.where("words > 0").groupBy(*keys).agg(F.min("row").alias("lead")), "copies")

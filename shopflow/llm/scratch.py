@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.session import job_dir
 
@@ -24,3 +24,11 @@ class Scratch:
         path = f"{self.path}/{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def numbered(self, df: DataFrame, row: str, name: str = "numbered") -> DataFrame:
+        """Write ``df`` with a number for each row in the column ``row``.
+
+        Numbers made while reading follow the way files are split, which may change between two
+        reads; written ones name the same row at every read.
+        """
+        return self.table(df.withColumn(row, F.monotonically_increasing_id()), name)
