@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shopflow.llm import decontamination, language, mixing, near_dup, quality, secret_scan, token_store, topk
+from shopflow.llm import (collocations, decontamination, language, lexical, mixing, near_dup, quality, secret_scan, token_store,
+                          topk, warc)
 from shopflow.llm.scratch import Scratch
 from shopflow.session import ship_package
 
@@ -94,3 +95,29 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, named by its smallest id."""
     ship_package(spark)
     return near_dup.near_duplicates(_table(spark, folder, "documents"), Scratch(spark, "duplicate-groups")).select("doc_id", "class_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and digest of every page's payload, read back from archives that hold equal payloads once."""
+    ship_package(spark)
+    scratch = Scratch(spark, "archived-pages")
+    path = f"{scratch.path}/archive"
+    warc.write_archive(_table(spark, folder, "pages"), path, scratch)
+    records = scratch.table(warc.read_archive(spark, path).select(
+        "record_id", "type", F.col("page_id").cast("long").alias("page_id"), "refers_to",
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")), "records")
+    return warc.resolve_revisits(records, "payload_bytes", "payload_digest").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), F.col("original").alias("refers_to"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    ship_package(spark)
+    found = lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), Scratch(spark, "benchmark-neighbours"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    ship_package(spark)
+    return collocations.collocations(_table(spark, folder, "documents"), Scratch(spark, "common-phrases"))

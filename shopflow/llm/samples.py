@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from shopflow.llm.ranking import first_rows
 
 
 def sampled_texts(docs: DataFrame, labels: DataFrame, per_label: int, longest: int, id_col: str = "doc_id",
@@ -13,9 +15,8 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, per_label: int, longest: i
     texts are then picked by id, so neither the shuffle nor the result grows with the corpus.  Null ids,
     labels and texts and texts of over ``longest`` characters take no part.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col)
-    chosen = (labels.select(id_col, "label").where(F.col(id_col).isNotNull() & F.col("label").isNotNull())
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).collect())
+    labels = labels.select(id_col, "label").where(F.col(id_col).isNotNull() & F.col("label").isNotNull())
+    chosen = first_rows(labels, "label", [F.xxhash64(id_col), F.col(id_col)], per_label, labels.count()).collect()
     if not chosen:
         return []
     texts = {row[0]: row[1] for row in docs.where(F.col(id_col).isin([row[0] for row in chosen]) & (F.length(text_col) <= longest))

@@ -41,10 +41,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """``codes[bounds[i]:bounds[i + 1]]`` are the words of the i-th text."""
+    """``codes[bounds[i]:bounds[i + 1]]`` are the words of the i-th text; word ``j`` fills the bytes
+    ``starts[j]`` to ``ends[j]`` of the column."""
 
     codes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +61,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array) -> Words:
-    """Codes of all words of all texts of a column."""
+def words(column: pa.Array, classes: np.ndarray = _CLASS) -> Words:
+    """Codes of all words of all texts of a column.
+
+    ``classes`` has the byte that each byte counts as within a word, and 0 for those between words.
+    """
     raw, offsets = utf8(column)
     if len(raw) == 0:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    text = _CLASS[raw]
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none)
+    text = classes[raw]
     inside = text > 0
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -78,7 +85,7 @@ def words(column: pa.Array) -> Words:
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + _PIECE, "right")))
         codes[first:last] = _hash(text, starts[first:last], ends[first:last])
         first = last
-    return Words(codes, np.searchsorted(starts, offsets))
+    return Words(codes, np.searchsorted(starts, offsets), starts, ends)
 
 
 def _hash(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
