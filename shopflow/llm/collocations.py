@@ -28,7 +28,8 @@ _CLASSES[0x41:0x5B] += 32
 _CLASSES[0] = 0xFF
 _CLASSES[list(b" \t" + _PIECE_ENDS)] = 0
 _ENDS = np.isin(np.arange(256), list(_PIECE_ENDS))
-_HELD_WORDS = 4 << 20
+_HELD_WORDS = 2 << 20
+_BATCH_ROWS = 1 << 16
 _SLOT_BITS = 26
 
 
@@ -79,12 +80,15 @@ def _count_phrases(size: int):
             for lang, parts in held.items():
                 stream = np.concatenate(parts)
                 places = _places(stream, size)
-                if len(places):
-                    codes, first, times = np.unique(runs(stream, size)[places], return_index=True, return_counts=True)
-                    phrase = stream[places[first][:, None] + np.arange(size)].view(np.int64)
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1, dtype=np.int32) * size), pa.array(phrase.ravel()))
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(_slots(codes, lang)), lists,
-                                                      pa.array(times, pa.int64())], names=["lang", "slot", "phrase", "times"])
+                codes, first, times = np.unique(runs(stream, size)[places] if len(places) else places.view(np.uint64),
+                                                return_index=True, return_counts=True)
+                first = places[first]
+                for low in range(0, len(codes), _BATCH_ROWS):
+                    part = slice(low, low + _BATCH_ROWS)
+                    phrase = stream[first[part, None] + np.arange(size)].view(np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(phrase) + 1, dtype=np.int32) * size), pa.array(phrase.ravel()))
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), pa.array(_slots(codes[part], lang)), lists,
+                                                      pa.array(times[part], pa.int64())], names=["lang", "slot", "phrase", "times"])
 
         for batch in batches:
             for lang, stream in zip(batch.column(0).to_pylist(), _lists(batch.column(1))):
@@ -160,7 +164,7 @@ def collocations(docs: DataFrame, scratch: Scratch, text_col: str = "text", lang
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     spelled = scratch.table(
         texts.mapInArrow(_count_words, "lang string, slot int, code long, word string, times long")
-        .groupBy("lang", "slot", "code").agg(F.sum("times").alias("times"), F.min("word").alias("word")), "words")
+        .groupBy("lang", "slot", "code", "word").agg(F.sum("times").alias("times")), "words")
     totals = scratch.table(spelled.groupBy("lang").agg(F.sum("times").alias("n")), "totals")
     frequent = spelled.where(F.col("times") >= least)
     counts = frequent.select("lang", F.array("code").alias("phrase"), "times")
