@@ -75,6 +75,7 @@ def _count_phrases(size: int):
     """Number of occurrences of the phrases of ``size`` words in the rows that a task reads."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[np.ndarray]] = {}
+        words_held = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
@@ -93,9 +94,11 @@ def _count_phrases(size: int):
         for batch in batches:
             for lang, stream in zip(batch.column(0).to_pylist(), _lists(batch.column(1))):
                 held.setdefault(lang, []).append(stream)
-            if sum(len(s) for parts in held.values() for s in parts) >= _HELD_WORDS:
-                yield from counted()
-                held.clear()
+                words_held += len(stream)
+                if words_held >= _HELD_WORDS:
+                    yield from counted()
+                    held.clear()
+                    words_held = 0
         yield from counted()
     return count
 
