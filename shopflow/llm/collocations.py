@@ -92,9 +92,9 @@ def _count_phrases(size: int):
                                                       pa.array(times[part], pa.int64())], names=["lang", "slot", "phrase", "times"])
 
         for batch in batches:
-            for lang, stream in zip(batch.column(0).to_pylist(), _lists(batch.column(1))):
-                held.setdefault(lang, []).append(stream)
-                words_held += len(stream)
+            for lang, codes, places in _unpacked(batch):
+                held.setdefault(lang, []).append(codes[places])
+                words_held += len(places)
                 if words_held >= _HELD_WORDS:
                     yield from counted()
                     held.clear()
@@ -103,9 +103,20 @@ def _count_phrases(size: int):
     return count
 
 
-def _lists(column: pa.Array) -> Iterator[np.ndarray]:
-    values, ends = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
-    return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
+_OCCURRENCES = "lang string, codes binary, words binary"
+
+
+def _packed(lang: str, codes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row of occurrences: the distinct word codes, and which of them stands at each place (the first is none)."""
+    words = places.astype(np.uint16 if len(codes) <= 1 << 16 else np.uint32)
+    return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.array([codes.tobytes()], pa.binary()), pa.array([words.tobytes()], pa.binary())],
+                                      names=["lang", "codes", "words"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    for lang, codes, words in zip(*batch.columns):
+        codes = np.frombuffer(codes.as_buffer(), np.uint64)
+        yield lang.as_py(), codes, np.frombuffer(words.as_buffer(), np.uint16 if len(codes) <= 1 << 16 else np.uint32)
 
 
 def _longer(stream: np.ndarray, size: int, places: np.ndarray) -> np.ndarray:
@@ -141,17 +152,17 @@ def _keep_frequent(rows: DataFrame, frequent: DataFrame, size: int) -> DataFrame
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
-            found = ((x[0], x[1]) for x in _streams(batch)) if size == 1 else zip(batch.column(0).to_pylist(), _lists(batch.column(1)))
-            for lang, stream in found:
-                places = _places(stream, size)
-                slot = _slots(runs(stream, size)[places], lang)
-                left = _longer(stream, size, places[(bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0])
+            found = ((x[0], *np.unique(x[1], return_inverse=True)) for x in _streams(batch)) if size == 1 else _unpacked(batch)
+            for lang, codes, words in found:
+                if not len(words):
+                    continue
+                places = _places(words, size)
+                slot = _slots(runs(codes[words], size)[places], lang)
+                left = _longer(words, size, places[(bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0])
                 if len(left):
-                    ends = pa.array(np.array([0, len(left)], np.int32))
-                    yield pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), pa.ListArray.from_arrays(ends, pa.array(left.view(np.int64)))],
-                                                     names=["lang", "words"])
+                    yield _packed(lang, codes, left)
 
-    return rows.mapInArrow(keep, "lang string, words array<long>")
+    return rows.mapInArrow(keep, _OCCURRENCES)
 
 
 def collocations(docs: DataFrame, scratch: Scratch, text_col: str = "text", lang_col: str = "lang", least: int = 100,
