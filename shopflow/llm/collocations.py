@@ -60,15 +60,14 @@ def _streams(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.Array,
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of occurrences of the words of each batch, with their text."""
+    """Number of occurrences of the words of each piece of a batch."""
     for batch in batches:
         for lang, _, texts, found in _streams(batch):
             codes, first, times = np.unique(found.codes, return_index=True, return_counts=True)
             raw = _CLASSES[utf8(texts)[0]].tobytes()
             text = [raw[a:b].replace(b"\xff", b"\0").decode("utf-8", "replace") for a, b in zip(found.starts[first], found.ends[first])]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(_slots(runs(codes, 1), lang)),
-                                              pa.array(codes.view(np.int64)), pa.array(text, pa.string()), pa.array(times, pa.int64())],
-                                             names=["lang", "slot", "code", "word", "times"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(text, pa.string()), pa.array(times, pa.int64())],
+                                             names=["lang", "word", "times"])
 
 
 def _count_phrases(size: int):
@@ -88,8 +87,8 @@ def _count_phrases(size: int):
                     part = slice(low, low + _BATCH_ROWS)
                     phrase = stream[first[part, None] + np.arange(size)].view(np.int64)
                     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(phrase) + 1, dtype=np.int32) * size), pa.array(phrase.ravel()))
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), pa.array(_slots(codes[part], lang)), lists,
-                                                      pa.array(times[part], pa.int64())], names=["lang", "slot", "phrase", "times"])
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), lists, pa.array(times[part], pa.int64())],
+                                                     names=["lang", "phrase", "times"])
 
         for batch in batches:
             for lang, codes, places in _unpacked(batch):
@@ -132,10 +131,19 @@ def _longer(stream: np.ndarray, size: int, places: np.ndarray) -> np.ndarray:
     return out
 
 
-def _frequent_slots(frequent: DataFrame) -> np.ndarray:
+def _frequent_slots(frequent: DataFrame, size: int) -> np.ndarray:
     """One bit for each slot that has a frequent phrase; its size does not depend on the corpus."""
-    bits = frequent.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
+    @F.arrow_udf("int")
+    def slot(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+        codes = runs(phrases.flatten().to_numpy().view(np.uint64), size)[::size]
+        out, langs = np.zeros(len(codes), np.int32), langs.dictionary_encode()
+        for number, lang in enumerate(langs.dictionary.to_pylist()):
+            rows = langs.indices.to_numpy() == number
+            out[rows] = _slots(codes[rows], lang)
+        return pa.array(out)
+
+    bits = (frequent.select(slot("lang", "phrase").alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow())
     out = np.zeros((1 << _SLOT_BITS) // 64, np.int64)
     out[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return out.view(np.uint8)
@@ -147,7 +155,7 @@ def _keep_frequent(rows: DataFrame, frequent: DataFrame, size: int) -> DataFrame
     ``rows`` are texts if ``size`` is 1, else occurrences.  A rare phrase may share the slot of a frequent one; its
     longer phrases are rare as well and fall out when they are counted.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_frequent_slots(frequent))
+    shared = rows.sparkSession.sparkContext.broadcast(_frequent_slots(frequent, size))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -176,18 +184,20 @@ def collocations(docs: DataFrame, scratch: Scratch, text_col: str = "text", lang
     Null texts are empty and a null language is ``und``; repeated rows count each time.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    spelled = scratch.table(
-        texts.mapInArrow(_count_words, "lang string, slot int, code long, word string, times long")
-        .groupBy("lang", "slot", "code", "word").agg(F.sum("times").alias("times")), "words")
+    spelled = scratch.table(texts.mapInArrow(_count_words, "lang string, word string, times long")
+                            .groupBy("lang", "word").agg(F.sum("times").alias("times")), "words")
     totals = scratch.table(spelled.groupBy("lang").agg(F.sum("times").alias("n")), "totals")
-    frequent = spelled.where(F.col("times") >= least)
-    counts = frequent.select("lang", F.array("code").alias("phrase"), "times")
+    code = F.arrow_udf(lambda texts: pa.array(words(texts, _CLASSES).codes.view(np.int64)), "long")
+    spelling = scratch.table(spelled.where(F.col("times") >= least).withColumn("code", code("word")), "frequent-words")
+    frequent = counts = spelling.select("lang", F.array("code").alias("phrase"), "times")
     rows = texts
     for size in range(2, LONGEST + 1):
         rows = scratch.table(_keep_frequent(rows, frequent, size - 1), f"occurrences-{size - 1}")
-        frequent = scratch.table(rows.mapInArrow(_count_phrases(size), "lang string, slot int, phrase array<long>, times long")
-                                 .groupBy("lang", "slot", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least), f"phrases-{size}")
-        counts = counts.unionByName(frequent.drop("slot"))
+        if size > 2:
+            scratch.remove(f"occurrences-{size - 2}")
+        frequent = scratch.table(rows.mapInArrow(_count_phrases(size), "lang string, phrase array<long>, times long")
+                                 .groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least), f"phrases-{size}")
+        counts = counts.unionByName(frequent)
     counts = scratch.table(counts, "counts")
     phrases = counts.where(F.size("phrase") > 1)
     within = (counts.where(F.size("phrase") > 2)
@@ -203,8 +213,7 @@ def collocations(docs: DataFrame, scratch: Scratch, text_col: str = "text", lang
               .withColumn("top", F.lit(1000).cast("decimal(4,0)") * wide("a") * wide("n")).withColumn("bottom", wide("l") * wide("r"))
               .withColumn("score", F.expr("top div bottom"))
               .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")))
-    spelling = spelled.select("lang", "code", "word")
-    named = (scored.select("*", F.posexplode("phrase").alias("place", "code")).join(spelling, ["lang", "code"])
+    named = (scored.select("*", F.posexplode("phrase").alias("place", "code")).join(spelling.drop("times"), ["lang", "code"])
              .groupBy("lang", "phrase", "a", "n", "best").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("spelled")))
     named = scratch.table(named.select("lang", F.array_join("spelled.word", " ").alias("phrase"), "a", "best.l", "best.r", "n", "best.score"), "scored")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]

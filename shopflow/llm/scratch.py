@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.session import job_dir
+from shopflow.streaming.sinks import remove_own
 
 
 class Scratch:
@@ -25,6 +26,10 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def remove(self, name: str) -> None:
+        """Remove a table that this run wrote, once nothing reads it any more."""
+        remove_own(self.spark, f"{self.path}/{name}")
+
     def numbered(self, df: DataFrame, row: str, name: str = "numbered") -> DataFrame:
         """Write ``df`` with a number for each row in the column ``row``.
 
