@@ -79,18 +79,26 @@ def envelopes(classified: DataFrame, *extra: Column) -> DataFrame:
                     "ts_ms", *extra))
 
 
+def json_fields(doc: str) -> Column:
+    """The fields of an image as JSON texts, which keep numbers and strings apart."""
+    fields = F.try_variant_get(F.col(doc), "$[0]", "map<string,variant>")
+    return F.coalesce(F.transform_values(fields, lambda _, value: F.to_json(value)), empty_map())
+
+
 def topic_part(index: int) -> Column:
     """Part ``index`` (0 server, 1 database, 2 table) of the raw ``topic``; null if missing."""
     return F.get(F.split(F.col("topic"), r"\.", -1), index)
 
 
 def change_envelopes(raw: DataFrame, database: str | None = None, tables: list[str] | None = None,
-                     ops: tuple[str, ...] | None = None, table_filter: DataFrame | None = None) -> DataFrame:
+                     ops: tuple[str, ...] | None = None, table_filter: DataFrame | None = None,
+                     extra: tuple[Column, ...] = ()) -> DataFrame:
     """Raw change records to envelopes, optionally keeping one database, some tables or ops.
 
     Copies of a record are whole-row equal, so selecting by topic and op before the
     de-duplication gives the same envelopes while shuffling and parsing only the records a
-    job reads.  ``table_filter`` (one ``table_name`` column) keeps the tables it lists.
+    job reads.  ``table_filter`` (one ``table_name`` column) keeps the tables it lists.  ``extra``
+    columns of the raw records follow the envelope's.
     """
     if database is not None:
         raw = raw.filter(topic_part(1) == database)
@@ -101,7 +109,7 @@ def change_envelopes(raw: DataFrame, database: str | None = None, tables: list[s
     if table_filter is not None:
         raw = raw.join(table_filter.select(F.col("table_name").alias("_keep")).distinct(),
                        topic_part(2) == F.col("_keep"), "left_semi")
-    return envelopes(classify_changes(raw))
+    return envelopes(classify_changes(raw), *extra)
 
 
 def drop_deletes(env: DataFrame) -> DataFrame:

@@ -21,15 +21,19 @@ def change_cells(images: DataFrame) -> DataFrame:
                         F.explode(F.col("image")).alias("column_name", "value"))
 
 
-def upsert_cells(cells: DataFrame) -> DataFrame:
-    """Latest value per (sink_table, pk, column_name) by seq.
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Latest value per (sink_table, pk, column_name) by seq, with its seq.
 
     ``max`` over (seq, value) is a partial aggregate, so a hot key is combined map-side.
-    Feeding the current table as cells with lower seq than the new changes gives an upsert.
+    Feeding the current cells together with new ones gives an upsert.
     """
     return (cells.groupBy("sink_table", "pk", "column_name")
             .agg(F.max(F.struct("seq", "value")).alias("last"))
-            .select("sink_table", "pk", "column_name", F.col("last.value").alias("value")))
+            .select("sink_table", "pk", "column_name", "last.value", "last.seq"))
+
+
+def upsert_cells(cells: DataFrame) -> DataFrame:
+    return latest_cells(cells).drop("seq")
 
 
 def build_dims(dim_images: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions import json as J
 from shopflow.functions.time import (date_or_datetime_to_ms, datetime_text_to_ms, utc_date_of_ms,
                                      whole_years_between)
 from shopflow.operators.dims import dim_frame, dim_frame_from_rows, dim_rows
@@ -51,6 +52,8 @@ PAYMENT_WIDE_COLUMNS = (["payment_id", "subject", "payment_type", "payment_creat
                          "coupon_reduce_amount", "original_total_amount", "feight_fee"]
                         + ORDER_WIDE_DETAIL_COLUMNS + ORDER_WIDE_DIM_COLUMNS + ["split_feight_fee"])
 
+INTEGERS = sorted({name for fields in (ORDER_FIELDS, DETAIL_FIELDS, PAYMENT_FIELDS) for name, kind in fields if kind == "int"})
+
 # Dimension lookups of the order wide table: name, dimension table, key column of the row.
 DIMENSION_KEYS = [("user", "dim_user_info", "user_id"),
                   ("province", "dim_base_province", "province_id"),
@@ -74,13 +77,32 @@ def _money(text: Column) -> Column:
     return F.when(plain & wide.isNotNull() & money.isNotNull() & (wide == money), money)
 
 
-def _typed(image: Column, fields: list[tuple[str, str]]) -> tuple[list[Column], Column, Column]:
-    """The typed fields of an image, its create_ts, and the sorted names of the fields at fault."""
+def mistyped(text: Column, doc: Column) -> Column:
+    """Names of the integer fields of an image that hold a fraction (33.0) or a signed text ("-5"); mostly null.
+
+    Once an image is a map of texts, these look like integers.  The types are only read where the
+    image's own text can hold such a value.
+    """
+    suspect = F.regexp_like(text, F.lit(r'"(' + "|".join(INTEGERS) + r')"\s*:\s*("-|-?[0-9]+[.eE])'))
+
+    def wrong(name: str) -> Column:
+        kind = J.type_name(J.node(doc, name))
+        signed = (kind == "STRING") & F.startswith(J.text(doc, name), F.lit("-"))
+        return F.when(signed | F.regexp_like(kind, F.lit("^(DECIMAL|DOUBLE|FLOAT)")), name)
+    return F.when(suspect, F.array_compact(F.array(*map(wrong, INTEGERS))))
+
+
+def _typed(image: Column, fields: list[tuple[str, str]], wrong: Column) -> tuple[list[Column], Column, Column]:
+    """The typed fields of an image, its create_ts, and the sorted names of the fields at fault.
+
+    ``wrong`` names integer fields that are no integers whatever their text.
+    """
     cols, bad = [], []
     create_ts = datetime_text_to_ms(image.getItem("create_time"))
     for name, kind in fields:
         raw = image.getItem(name)
-        typed = _integer(raw) if kind == "int" else _money(raw) if kind == "money" else raw
+        whole = F.when(~F.coalesce(F.array_contains(wrong, name), F.lit(False)), _integer(raw))
+        typed = whole if kind == "int" else _money(raw) if kind == "money" else raw
         cols.append(typed.alias(name))
         if name == "create_time":
             bad.append(F.when(create_ts.isNull(), name))
@@ -95,10 +117,14 @@ def parse_facts(env: DataFrame, table: str, fields: list[tuple[str, str]]) -> Da
     """Typed rows of one fact table with ``create_ts`` and ``bad_fields``.
 
     Reads the after image of insert envelopes.  ``bad_fields`` lists the fields that are missing
-    (id, create_time) or fail their type; it is empty on valid rows.
+    (id, create_time) or fail their type; it is empty on valid rows.  ``env`` may carry the column
+    ``mistyped`` (see :func:`mistyped`).
     """
-    rows = env.filter((F.col("table_name") == table) & (F.col("type") == "insert"))
-    cols, create_ts, bad_fields = _typed(F.col("after"), fields)
+    wrong = F.col("mistyped") if "mistyped" in env.columns else F.lit(None).cast("array<string>")
+    # the image leaves a one-row generator: a filter on the fields then cannot copy its making into each of them
+    rows = (env.filter((F.col("table_name") == table) & (F.col("type") == "insert"))
+            .select("seq", wrong.alias("mistyped"), F.inline(F.array(F.struct(F.col("after").alias("after"))))))
+    cols, create_ts, bad_fields = _typed(F.col("after"), fields, F.col("mistyped"))
     return rows.select("seq", *cols, create_ts.alias("create_ts"), bad_fields.alias("bad_fields"))
 
 
@@ -112,10 +138,10 @@ FACT_FIELDS = {"order_info": ORDER_FIELDS, "order_detail": DETAIL_FIELDS, "payme
 def dirty_facts(env: DataFrame) -> DataFrame:
     """Orders, lines and payments that cannot be typed: seq, table_name, bad_fields, after.
 
-    ``env`` also carries ``after_text``, the image as it was delivered.  It is returned unchanged as
-    ``after``, so that a fact can be mended and replayed.
+    ``env`` also carries ``mistyped`` and ``after_text``, the image as it was delivered.  It is returned
+    unchanged as ``after``, so that a fact can be mended and replayed.
     """
-    bad_fields = F.coalesce(*[F.when(F.col("table_name") == table, _typed(F.col("after"), fields)[2])
+    bad_fields = F.coalesce(*[F.when(F.col("table_name") == table, _typed(F.col("after"), fields, F.col("mistyped"))[2])
                               for table, fields in FACT_FIELDS.items()])
     return (env.filter(F.col("type") == "insert")
             .select("seq", "table_name", bad_fields.alias("bad_fields"), F.col("after_text").alias("after"))

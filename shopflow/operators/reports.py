@@ -81,7 +81,8 @@ def daily_bounce_rate(entries: DataFrame, bounce_rows: DataFrame) -> DataFrame:
          .groupBy("event_date")
          .agg(F.sum((F.col("reason") == "matched").cast("bigint")).alias("matched"),
               F.sum((F.col("reason") == "timed_out").cast("bigint")).alias("timed_out")))
-    j = e.join(b, "event_date", "left")
+    # entries whose time no date can hold are a group of their own
+    j = e.join(b.withColumnRenamed("event_date", "bounce_date"), F.col("event_date").eqNullSafe(F.col("bounce_date")), "left")
     return j.select("event_date", "entries",
                     F.coalesce("matched", F.lit(0)).alias("matched"),
                     F.coalesce("timed_out", F.lit(0)).alias("timed_out")).withColumn(
@@ -229,7 +230,7 @@ def visitor_stats(pages: DataFrame, visits: DataFrame, bounces: DataFrame) -> Da
     """Hourly page views, devices, visits, entries, bounces and time spent by version, channel, area and flag.
 
     ``pages`` has the corrected ``is_new``; ``visits`` and ``bounces`` name by ``seq`` the page records
-    that they count, so each counts in the group of its own record.
+    that they count, so each counts in the group of its own record.  A total time that no BIGINT holds is null.
     """
     hour_ms = 3_600_000
     marks = (visits.select("seq", F.lit(1).alias("visit"), F.lit(0).alias("bounce"))
@@ -240,11 +241,11 @@ def visitor_stats(pages: DataFrame, visits: DataFrame, bounces: DataFrame) -> Da
                   .groupBy(*VISITOR_GROUP, "mid")
                   .agg(F.count(F.lit(1)).alias("page_views"), F.sum("visit").alias("unique_visits"),
                        F.sum(F.col("is_entry").cast("long")).alias("entries"), F.sum("bounce").alias("bounces"),
-                       F.sum("during_ms").alias("during_ms")))
+                       F.sum(F.col("during_ms").cast("decimal(19,0)")).alias("during_ms")))
     total = lambda name: F.coalesce(F.sum(name), F.lit(0).cast("long")).alias(name)
     return per_device.groupBy(*VISITOR_GROUP).agg(
         total("page_views"), F.count(F.lit(1)).alias("devices"), total("unique_visits"), total("entries"),
-        total("bounces"), F.sum("during_ms").alias("during_ms"))
+        total("bounces"), F.sum("during_ms").try_cast("long").alias("during_ms"))
 
 
 PRODUCT_COUNTS = ["displays", "detail_views", "carts", "favors", "comments", "orders", "units", "amount", "paid_orders"]

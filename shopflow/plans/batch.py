@@ -7,7 +7,7 @@ definitions below read as the warehouse's data lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.names import to_camel_case
@@ -59,19 +59,25 @@ def dim_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 INSERTS = ("c", "r")
 
 
+def mistyped() -> Column:
+    """What the fact parsers must know of an image beyond its texts."""
+    return orders.mistyped(F.col("after"), F.col("after_doc")).alias("mistyped")
+
+
+def fact_envelopes(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    return cdc.change_envelopes(read_change_feed(spark, base_dir), SHOP, [table], INSERTS, extra=(mistyped(),))
+
+
 def valid_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    env = shop_envelopes(spark, base_dir, ["order_info"], INSERTS)
-    return orders.valid_facts(orders.parse_orders(env))
+    return orders.valid_facts(orders.parse_orders(fact_envelopes(spark, base_dir, "order_info")))
 
 
 def valid_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    env = shop_envelopes(spark, base_dir, ["order_detail"], INSERTS)
-    return orders.valid_facts(orders.parse_details(env))
+    return orders.valid_facts(orders.parse_details(fact_envelopes(spark, base_dir, "order_detail")))
 
 
 def valid_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    env = shop_envelopes(spark, base_dir, ["payment_info"], INSERTS)
-    return orders.valid_facts(orders.parse_payments(env))
+    return orders.valid_facts(orders.parse_payments(fact_envelopes(spark, base_dir, "payment_info")))
 
 
 def order_lines(spark: SparkSession, base_dir: str, *lookups: str) -> DataFrame:
@@ -171,12 +177,13 @@ def late_log_rows(spark: SparkSession, base_dir: str,
     layout = ordering.chunk_layout(raw.select("seq"), "seq", rows_per_chunk)
     recs = logs.parse_log_lines(raw).filter(F.col("valid")).select("seq", "mid", "ts")
     marked = ordering.preceding_max(recs, "seq", "ts", layout, "mark")
-    lag = F.col("mark") - F.col("ts")
-    return (marked.withColumn("lag_ms", lag)
-            .withColumn("late_2s", F.col("lag_ms") > LATE_SHORT_MS)
-            .withColumn("late_2d", F.col("lag_ms") > LATE_LONG_MS)
+    # two times can lie further apart than a BIGINT holds; such a lag is the largest BIGINT
+    lag = F.col("mark").cast("decimal(20,0)") - F.col("ts")
+    return (marked.withColumn("lag", lag)
+            .withColumn("late_2s", F.col("lag") > LATE_SHORT_MS)
+            .withColumn("late_2d", F.col("lag") > LATE_LONG_MS)
             .filter(F.col("late_2s"))
-            .select("seq", "mid", "ts", "lag_ms", "late_2s", "late_2d"))
+            .select("seq", "mid", "ts", F.least("lag", F.lit(2**63 - 1)).cast("long").alias("lag_ms"), "late_2s", "late_2d"))
 
 
 def dirty_log_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,7 +378,7 @@ def fact_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, order lines and payments that cannot be typed, as delivered, with the fields at fault."""
     raw = read_change_feed(spark, base_dir).filter(
         (cdc.topic_part(1) == SHOP) & cdc.topic_part(2).isin(*orders.FACT_FIELDS) & F.lower("op").isin(*INSERTS))
-    return orders.dirty_facts(cdc.envelopes(cdc.classify_changes(raw), F.col("after").alias("after_text")))
+    return orders.dirty_facts(cdc.envelopes(cdc.classify_changes(raw), F.col("after").alias("after_text"), mistyped()))
 
 
 def dwd_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,7 +486,8 @@ def cart_abandonment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_gap_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes that show that the feed has lost an earlier change of the same row."""
-    return audits.change_gaps(cdc_envelopes(spark, base_dir))
+    images = [cdc.json_fields(f"{name}_doc").alias(f"{name}_json") for name in ("before", "after")]
+    return audits.change_gaps(cdc.change_envelopes(read_change_feed(spark, base_dir), extra=tuple(images)))
 
 
 def order_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:

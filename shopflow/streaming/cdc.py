@@ -1,9 +1,8 @@
 """Streaming change ingestion, routing and dimension upserts.
 
-Dimension tables are published as numbered versions: each micro-batch merges its cells
-into the latest version and writes ``version=N`` through a staging folder and one rename,
-so readers (``current_dims``) always see a whole version, and a replayed batch finds its
-version already published and changes nothing.
+Dimension tables are published as numbered versions: each micro-batch merges its cells into the
+groups of keys that it touches and publishes them at once, so readers (``current_dims``) always see a
+whole version, and a replayed batch finds itself published and changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import cdc, dims, routing
-from shopflow.streaming.sinks import exists, list_dirs, read_published, remove_own, rename, write_batch_once
+from shopflow.sources import dim_store
+from shopflow.sources.versions import Tables
+from shopflow.streaming.sinks import write_batch_once
 
 
 def envelope_stream(raw: DataFrame, database: str | None = None) -> DataFrame:
@@ -32,65 +33,30 @@ def envelope_stream(raw: DataFrame, database: str | None = None) -> DataFrame:
 
 # ---- versioned dimension tables ------------------------------------------------------------------
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, table_dir) if d.startswith("version="))
-
-
-def _tables(spark: SparkSession, dims_dir: str) -> list[str]:
-    return sorted(d.split("=", 1)[1] for d in list_dirs(spark, dims_dir) if d.startswith("sink_table="))
-
-
 def current_dims(spark: SparkSession, dims_dir: str) -> DataFrame:
     """The latest published version of every dimension table, as cells."""
-    frames = []
-    for table in _tables(spark, dims_dir):
-        table_dir = f"{dims_dir}/sink_table={table}"
-        versions = _versions(spark, table_dir)
-        if versions:
-            frames.append(spark.read.parquet(f"{table_dir}/version={versions[-1]}")
-                          .select(F.lit(table).alias("sink_table"), "pk", "column_name", "value"))
-    if not frames:
+    tables = Tables(spark, dims_dir)
+    if dim_store.CELLS not in tables.schemas:
         return spark.createDataFrame([], "sink_table string, pk string, column_name string, value string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return tables.read(dim_store.CELLS).select(*dims.CELL_COLUMNS)
 
 
 def publish_dims(batch_cells: DataFrame, dims_dir: str, batch_id: int) -> bool:
-    """Merge a batch's cells into each touched table and publish ``version=batch_id`` of it.
+    """Merge a batch's cells and publish them as one version of all dimension tables.
 
-    Tables the batch does not touch keep their published version, so a micro-batch rewrites
-    only the dimensions it changes.  Each table version is written to staging and renamed
-    into place, so readers see every table whole.
+    Only the groups of keys that the batch touches are rewritten.  Returns False for a batch that the
+    published version already holds.
     """
-    spark = batch_cells.sparkSession
-    import uuid
+    tables = Tables(batch_cells.sparkSession, dims_dir)
+    if batch_id <= tables.batch:
+        return False
     cells = batch_cells.select("seq", *dims.CELL_COLUMNS).persist()
-    wrote = False
     try:
-        touched = [r.sink_table for r in cells.select("sink_table").distinct().collect()]
-        for table in touched:
-            table_dir = f"{dims_dir}/sink_table={table}"
-            final = f"{table_dir}/version={batch_id}"
-            if exists(spark, final):
-                continue
-            merged = cells.filter(F.col("sink_table") == table)
-            earlier = [v for v in _versions(spark, table_dir) if v < batch_id]
-            if earlier:
-                # published values sort before every new change of the same cell
-                current = spark.read.parquet(f"{table_dir}/version={earlier[-1]}").select(
-                    F.lit(-(2 ** 63)).cast("bigint").alias("seq"), F.lit(table).alias("sink_table"),
-                    "pk", "column_name", "value")
-                merged = current.unionByName(merged)
-            staging = f"{dims_dir}/_staging/{table}-{batch_id}-{uuid.uuid4().hex}"
-            dims.upsert_cells(merged).select("pk", "column_name", "value").write.mode(
-                "errorifexists").parquet(staging)
-            rename(spark, staging, final)
-            wrote = True
+        dim_store.upsert(tables, cells)
+        tables.publish(batch_id)
     finally:
         cells.unpersist()
-    return wrote
+    return True
 
 
 def route_batch_sink(rules: DataFrame, out_dir: str):

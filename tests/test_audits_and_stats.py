@@ -13,7 +13,9 @@ T0 = 1_780_272_000_000  # 2026-06-01
 
 
 def test_gaps_in_the_change_feed(spark):
-    env = spark.createDataFrame([
+    # the second row repeats a text with leading zeros as a number: the feed has lost a change
+    zeros = [(20, "insert", {}, {"id": "9", "code": '"007"'}), (21, "update", {"id": "9", "code": '"7"'}, {"id": "9", "code": '"7"'})]
+    env = spark.createDataFrame(zeros + [
         (1, "insert", {}, {"id": "1", "n": "33.0"}),
         (2, "update", {"id": "1", "n": "33"}, {"id": "1", "n": "34"}),
         (3, "update", {"id": "1", "n": "35", "new": "x"}, {"id": "1", "n": "36"}),
@@ -23,9 +25,9 @@ def test_gaps_in_the_change_feed(spark):
         (7, "update", {"id": "2"}, {"id": "2"}),
         (8, "insert", {}, {"n": "1"}),
     ], "seq long, type string, before map<string,string>, after map<string,string>").selectExpr(
-        "*", "'shop' AS database", "'t' AS table_name")
+        "*", "'shop' AS database", "'t' AS table_name", "before AS before_json", "after AS after_json")
     rows = {r.seq: (r.issue, r.previous_seq, r.columns) for r in audits.change_gaps(env).collect()}
-    assert rows == {3: ("image_differs", 2, ["n"]), 5: ("after_delete", 4, []),
+    assert rows == {21: ("image_differs", 20, ["code"]), 3: ("image_differs", 2, ["n"]), 5: ("after_delete", 4, []),
                     6: ("repeated_insert", 5, []), 7: ("no_earlier_row", None, [])}
 
 
