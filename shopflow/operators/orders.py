@@ -163,6 +163,22 @@ def status_updates(env: DataFrame) -> DataFrame:
             .filter("order_id IS NOT NULL AND (operate_time IS NULL OR operate_ts IS NOT NULL)"))
 
 
+def order_standings(env: DataFrame) -> DataFrame:
+    """What each change of ``order_info`` leaves of its order: seq, order_id, gone, province_id, order_status, amount.
+
+    ``env`` carries ``mistyped`` and ``mistyped_before`` for its two images.  Changes without a valid id are
+    left out; other invalid values are null.
+    """
+    gone = F.col("type") == "delete"
+    bad = F.when(gone, F.col("mistyped_before")).otherwise(F.col("mistyped"))
+    rows = env.select("seq", gone.alias("gone"), F.inline(F.array(F.struct(
+        F.when(gone, F.col("before")).otherwise(F.col("after")).alias("image"), bad.alias("bad")))))
+    whole = lambda name: F.when(~F.coalesce(F.array_contains("bad", name), F.lit(False)), _integer(F.col("image")[name]))
+    return (rows.select("seq", whole("id").alias("order_id"), "gone", whole("province_id").alias("province_id"),
+                        F.col("image")["order_status"].alias("order_status"), _money(F.col("image")["total_amount"]).alias("amount"))
+            .filter(F.col("order_id").isNotNull()))
+
+
 STATUS_TIMES = {"paid_time": "1002", "cancelled_time": "1003", "finished_time": "1004"}
 
 

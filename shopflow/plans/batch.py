@@ -186,6 +186,15 @@ def late_log_rows(spark: SparkSession, base_dir: str,
             .select("seq", "mid", "ts", F.least("lag", F.lit(2**63 - 1)).cast("long").alias("lag_ms"), "late_2s", "late_2d"))
 
 
+def marked_pages(spark: SparkSession, base_dir: str, allowance_ms: int = LATE_SHORT_MS) -> DataFrame:
+    """Page records with ``late``: whether a live job with this allowance may have missed them."""
+    raw = read_log(spark, base_dir)
+    layout = ordering.chunk_layout(raw.select("seq"), "seq")
+    pages = logs.page_records(logs.log_records(logs.parse_log_lines(raw))).select("seq", "mid", "ts", "page_id", "last_page_id", "has_page")
+    lag = F.col("mark").cast("decimal(20,0)") - F.col("ts")
+    return ordering.preceding_max(pages, "seq", "ts", layout, "mark").withColumn("late", F.coalesce(lag > allowance_ms, F.lit(False))).drop("mark")
+
+
 def dirty_log_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.dirty_log_summary(logs.dirty_lines(parsed_log(spark, base_dir)))
 

@@ -69,15 +69,16 @@ class Tables:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*[f"{self.root}/{folder}" for folder in folders])
 
-    def write(self, name: str, rows: DataFrame, replace: Iterable[str] = ()) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, replace: Iterable[str] = (), balance: bool = True) -> DataFrame:
         """Add ``rows`` to the parts that their column ``part`` names, and return what was added.
 
-        Parts in ``replace`` lose their earlier rows.  The column ``part`` itself is not stored.
+        Parts in ``replace`` lose their earlier rows.  The column ``part`` itself is not stored.  Without
+        ``balance`` the rows are written as they are dealt, one file for each task and part.
         """
         self._writes += 1
         folder = f"data/{name}/{self._load}-{self._writes}"
         # parts are written by few tasks each, and a large part by several
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        (rows.hint("rebalance", "part") if balance else rows).write.partitionBy("part").parquet(f"{self.root}/{folder}")
         stored = StructType([f for f in rows.schema.fields if f.name != "part"])
         self.schemas[name] = stored
         held = self.folders.setdefault(name, {})

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import cdc, dims, routing
+from shopflow.operators import cdc, dims, orders, routing
 from shopflow.sources import dim_store
-from shopflow.sources.versions import Tables
+from shopflow.sources.versions import Tables, part_names
 from shopflow.streaming.sinks import write_batch_once
 
 
@@ -103,3 +103,47 @@ def live_route_batch_sink(load_rule_envelopes, out_dir: str):
         finally:
             routed.unpersist()
     return write
+
+
+# ---- the order board ---------------------------------------------------------------------------------
+
+BOARD = ["province_id", "order_status"]
+
+
+def update_board(tables: Tables, standings: DataFrame, batch_id: int) -> None:
+    """Bring the board of standing orders up to date with a batch of :func:`orders.order_standings`.
+
+    An order leaves the group in which it was counted and joins that of its latest change, so a batch
+    costs what it touches.  The last seq of every order is kept, deleted ones included: a change
+    that comes twice, or after a later one, moves nothing.
+    """
+    if batch_id <= tables.batch:
+        return
+    columns = standings.columns
+    latest = lambda rows: (rows.groupBy("order_id").agg(F.max_by(F.struct(*columns), "seq").alias("last")).select("last.*"))
+    news = tables.write("order_news", latest(standings).withColumn("part", F.lit("last")), {"last"})
+    groups = part_names(news.select(dim_store.key_group("order_id").alias("part")))
+    held = tables.read("order_state", groups) if "order_state" in tables.schemas else news.limit(0)
+    state = latest(held.unionByName(news)).withColumn("part", dim_store.key_group("order_id"))
+    state = tables.write("order_state", state, groups)
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        moved = rows.join(news.select("order_id"), "order_id", "left_semi").filter("NOT gone")
+        return moved.select(*BOARD, F.lit(sign).cast("long").alias("orders"), (F.coalesce("amount", F.lit(0)) * sign).cast("decimal(26,2)").alias("amount"))
+
+    moves = counted(held, -1).unionByName(counted(state, 1))
+    if "order_board" in tables.schemas:
+        moves = moves.unionByName(tables.read("order_board"))
+    board = moves.groupBy(*BOARD).agg(F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(26,2)").alias("amount"))
+    tables.write("order_board", board.filter("orders > 0").withColumn("part", F.lit("all")), {"all"})
+    tables.publish(batch_id)
+
+
+def board_batch_sink(board_dir: str, database: str):
+    """``foreachBatch`` writer of the board from raw change records."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.filter((cdc.topic_part(1) == database) & (cdc.topic_part(2) == "order_info"))
+        env = cdc.envelopes(cdc.classify_changes_once(changes), orders.mistyped(F.col("after"), F.col("after_doc")).alias("mistyped"),
+                            orders.mistyped(F.col("before"), F.col("before_doc")).alias("mistyped_before"))
+        update_board(Tables(batch.sparkSession, board_dir), orders.order_standings(env), batch_id)
+    return write
