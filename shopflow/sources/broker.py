@@ -26,7 +26,10 @@ def read_messages(spark: SparkSession, servers: str, topic: str, per_batch: int
 
 
 def position() -> Column:
-    """A message's place as one number: unique in its topic, ascending within a partition."""
+    """A message's place as one number: unique in its topic, ascending within a partition.
+
+    Messages of different topics can share a number; jobs that read several tell them apart by ``topic``.
+    """
     return (F.shiftleft(F.col("partition").cast("long"), 44) + F.col("offset")).alias("seq")
 
 

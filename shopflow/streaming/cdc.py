@@ -13,22 +13,20 @@ from pyspark.sql import functions as F
 from shopflow.operators import cdc, dims, orders, routing
 from shopflow.sources import dim_store
 from shopflow.sources.versions import Tables, part_names
+from shopflow.streaming.positions import undelivered
 from shopflow.streaming.sinks import write_batch_once
 
 
-def envelope_stream(raw: DataFrame, database: str | None = None) -> DataFrame:
-    """Envelopes from a change-record stream, re-deliveries of a seq dropped.
+def envelope_sink(write, positions_dir: str, database: str | None = None, feed: tuple[str, ...] = ()):
+    """``foreachBatch`` function that hands ``write(envelopes, batch_id)`` every change record once.
 
-    Positions are remembered for as long as the job lives, whatever the commit times: a change
-    that is first delivered hours behind the others (an incremental snapshot, a delayed
-    partition) is kept.  The state is one number per change, held in RocksDB off the heap.
+    Records that are delivered again are dropped, whatever their commit times, and one that is first
+    delivered hours behind the others is kept; see :func:`undelivered` for ``feed``.
     """
-    deduped = raw.dropDuplicates(["seq"])
-    classified = cdc.classify_changes_once(deduped)
-    env = cdc.envelopes(classified)
-    if database is not None:
-        env = env.filter(F.col("database") == database)
-    return env
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        env = cdc.envelopes(cdc.classify_changes_once(undelivered(batch, positions_dir, batch_id, feed)))
+        write(env if database is None else env.filter(F.col("database") == database), batch_id)
+    return sink
 
 
 # ---- versioned dimension tables ------------------------------------------------------------------
@@ -60,7 +58,7 @@ def publish_dims(batch_cells: DataFrame, dims_dir: str, batch_id: int) -> bool:
 
 
 def route_batch_sink(rules: DataFrame, out_dir: str):
-    """``foreachBatch`` writer of the router: facts, unrouted, route rows and dimensions."""
+    """Writer of the router: facts, unrouted, route rows and dimensions."""
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = routing.route_changes(batch, rules).persist()
         try:
@@ -74,9 +72,10 @@ def route_batch_sink(rules: DataFrame, out_dir: str):
     return write
 
 
-def dim_batch_sink(dims_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish_dims(batch, dims_dir, batch_id)
+def dim_batch_sink(rules: DataFrame, dims_dir: str):
+    """Writer of envelopes that brings the dimension tables up to date."""
+    def write(env: DataFrame, batch_id: int) -> None:
+        publish_dims(dims.change_cells(routing.dim_images(routing.route_changes(env, rules))), dims_dir, batch_id)
     return write
 
 
