@@ -83,6 +83,9 @@ def _count_phrases(size: int):
                 codes, first, times = np.unique(runs(stream, size)[places] if len(places) else places.view(np.uint64),
                                                 return_index=True, return_counts=True)
                 first = places[first]
+                # phrases that begin alike stand together, so that the shuffle compresses them well
+                order = np.argsort(stream[first])
+                first, times = first[order], times[order]
                 for low in range(0, len(codes), _BATCH_ROWS):
                     part = slice(low, low + _BATCH_ROWS)
                     phrase = stream[first[part, None] + np.arange(size)].view(np.int64)
