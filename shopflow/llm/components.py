@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from shopflow.llm.scratch import Scratch
 
 
-def components(links: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
+def components(links: DataFrame, scratch: Scratch, name: str = "components", rounds: int | None = None) -> DataFrame:
     """Label every node of ``links(a, b)`` with the smallest node it is connected to.
 
     Returns ``node, component``, one row per node that has a link to another node; nulls and
@@ -16,10 +16,13 @@ def components(links: DataFrame, scratch: Scratch, name: str = "components") ->
     fresh hash, which removes a constant share of the nodes whatever the shape of the graph,
     so long chains take logarithmically many rounds.  The minimum over a hub's links is
     combined before its shuffle, and the joins leave hubs to adaptive skew splitting.
+
+    With ``rounds`` the search ends after so many; a large component may then come in several parts, each
+    named after its smallest node.
     """
     links = scratch.table(links.select("a", "b").where("a <> b").distinct(), f"{name}-links-0")
     steps: list[DataFrame] = []
-    while not links.isEmpty():
+    while len(steps) != rounds and not links.isEmpty():
         turn = len(steps)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         if turn == 0:
@@ -30,8 +33,10 @@ def components(links: DataFrame, scratch: Scratch, name: str = "components") ->
             joined = (both.withColumn("r", rank("b")).groupBy("a")
                       .agg(F.min("r").alias("r"), F.min_by("b", "r").alias("b")))
             rep = F.when(F.col("r") < rank("a"), F.col("b")).otherwise(F.col("a"))
-        step = scratch.table(joined.select(F.col("a").alias("node"), rep.alias("rep")),
-                             f"{name}-step-{turn}")
+        near = joined.select(F.col("a").alias("node"), rep.alias("rep"))
+        # the neighbour has joined a smaller one in turn
+        beyond = near.select(F.col("node").alias("rep"), F.col("rep").alias("next"))
+        step = scratch.table(near.join(beyond, "rep").select("node", F.col("next").alias("rep")), f"{name}-step-{turn}")
         left = step.select(F.col("node").alias("a"), F.col("rep").alias("ra"))
         right = step.select(F.col("node").alias("b"), F.col("rep").alias("rb"))
         links = scratch.table(

@@ -21,7 +21,12 @@ from shopflow.llm.scratch import Scratch
 from shopflow.llm.words import mix, runs, words
 
 BANDS, BAND_ROWS = 24, 5
+# bands that are searched before the others
+_FIRST_BANDS = 4
+# between turns groups need not be whole
+_ROUNDS = 2
 _COUNTERS = 1 << 18
+_SLOTS = 1 << 26
 _SIGNATURE = pa.struct([("words", pa.int64()), ("copy_a", pa.int64()), ("copy_b", pa.int64()),
                         ("bands", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
 _SQL_SIGNATURE = ("struct<words: bigint, copy_a: bigint, copy_b: bigint, bands: array<bigint>,"
@@ -113,15 +118,43 @@ def signature(text: str | Column, shingle: int = 5) -> Column:
     return sign(text)
 
 
-def _alike(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs(row, centre)`` that are similar enough, as links ``a, b``."""
+def _lists_of(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The shingles of the rows in ``pairs``, and of few others.
+
+    Rows are looked up in a table of bits whose size does not depend on the corpus.  Should pairs ever fill it, more
+    lists than needed are returned.
+    """
+    slot = lambda row: F.xxhash64(row).bitwiseAND(F.lit(_SLOTS - 1))
+    found = (pairs.select(F.explode(F.array("row", "centre")).alias("row")).select(slot("row").alias("slot"))
+             .groupBy(F.shiftright("slot", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")).toArrow())
+    bits = np.zeros(_SLOTS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    shared = shingles.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def held(slots: pa.Array) -> pa.Array:
+        slots = slots.to_numpy()
+        return pa.array((shared.value[slots >> 6] >> (slots & 63)) & 1 > 0)
+    return shingles.where(held(slot("row")))
+
+
+def _alike(pairs: DataFrame, shingles: DataFrame, scratch: Scratch, turn: str, similarity: float) -> DataFrame:
+    """Links ``a, b`` between the parts of those ``pairs(row, centre, part, centre_part)`` that are similar enough."""
+    # written, so that the joins know how few pairs and lists there are
+    pairs = scratch.table(pairs.distinct(), f"pairs-{turn}")
+    shingles = scratch.table(_lists_of(pairs, shingles), f"lists-{turn}")
     alike = F.size(F.array_intersect("shingles", "others"))
-    return (pairs.join(shingles, "row")
-            .join(shingles.select(F.col("row").alias("centre"), F.col("shingles").alias("others")), "centre")
-            .where(F.least(F.size("shingles"), F.size("others"))
-                   >= similarity * F.greatest(F.size("shingles"), F.size("others")))
-            .where(alike * (1 + similarity) >= similarity * (F.size("shingles") + F.size("others")) - 1e-9)
-            .select(F.col("row").alias("a"), F.col("centre").alias("b")))
+    links = scratch.table(
+        pairs.join(shingles, "row")
+        .join(shingles.select(F.col("row").alias("centre"), F.col("shingles").alias("others")), "centre")
+        .where(F.least(F.size("shingles"), F.size("others"))
+               >= similarity * F.greatest(F.size("shingles"), F.size("others")))
+        .where(alike * (1 + similarity) >= similarity * (F.size("shingles") + F.size("others")) - 1e-9)
+        .select(F.col("part").alias("a"), F.col("centre_part").alias("b")).distinct(), f"links-{turn}")
+    scratch.remove(f"pairs-{turn}")
+    scratch.remove(f"lists-{turn}")
+    return links
 
 
 def _rare_first(shingles: str | Column, counts: np.ndarray, similarity: float) -> Column:
@@ -153,17 +186,23 @@ def _rare_pairs(texts: DataFrame, scratch: Scratch, similarity: float) -> DataFr
     counts[found["counter"].to_numpy()] = found["count"].to_numpy()
     rare = scratch.table(texts.select("row", "part", F.size("shingles").alias("size"),
                                       F.posexplode(_rare_first("shingles", counts, similarity)).alias("place", "shingle")), "rare")
+    # one row of every pair lies outside the largest part that holds the shingle, so the rows of a large group do not meet
+    largest = (rare.groupBy("shingle", "part").count().groupBy("shingle")
+               .agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1").drop("parts"))
+    rare = scratch.table(rare.join(largest, "shingle").withColumn("outside", F.col("part") != F.col("largest")).drop("largest"), "rare-shared")
     # the smaller text of a pair shares at least this part of its own shingles
     least = 2 * similarity / (1 + similarity)
     small = (rare.where(F.col("place") <= (1 - least) * F.col("size") + 1e-6)
-             .select("shingle", F.col("row").alias("centre"), F.col("part").alias("centre_part"),
-                     F.col("size").alias("centre_size"), F.col("place").alias("centre_place")))
+             .select("shingle", F.col("row").alias("centre"), F.col("part").alias("centre_part"), F.col("size").alias("centre_size"),
+                     F.col("place").alias("centre_place"), F.col("outside").alias("centre_outside")))
     common = similarity / (1 + similarity) * (F.col("size") + F.col("centre_size")) - 1e-6
-    return (rare.join(small, "shingle")
-            .where((F.col("part") != F.col("centre_part")) & (F.col("centre_size") >= similarity * F.col("size") - 1e-6)
-                   & (F.struct("centre_size", "centre") < F.struct("size", "row"))
-                   & (F.col("place") <= F.col("size") - common) & (F.col("centre_place") <= F.col("centre_size") - common))
-            .select("row", "centre").distinct())
+    met = (rare.where("outside").join(small, "shingle")
+           .unionByName(rare.where("NOT outside").join(small.where("centre_outside"), "shingle")))
+    return (met.where((F.col("part") != F.col("centre_part")) & (F.col("centre_size") >= similarity * F.col("size") - 1e-6)
+                      & (F.struct("centre_size", "centre") < F.struct("size", "row"))
+                      & (F.col("place") <= F.col("size") - common) & (F.col("centre_place") <= F.col("centre_size") - common))
+            .select("row", "centre", "part", "centre_part"))
 
 
 def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
@@ -177,57 +216,58 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
     Texts with the same words are one group, repeated rows and ids included.
 
     Copies are represented by one row from the start.  Within a bucket of equal bands every
-    document is compared with one centre, which then leaves the bucket; buckets that still hold
-    several groups get new centres until a turn links nothing more.  By then large groups are
-    whole, and ``_rare_pairs`` finds the pairs left in buckets of several groups.
+    document is compared with one centre, which then leaves the bucket.  A few bands are searched first and join
+    most groups; of all bands only buckets that still hold several groups matter then.  They get new centres until a
+    turn links less than one in fifty of its pairs.  By then large groups are whole, and ``_rare_pairs`` finds
+    every pair left in buckets of several groups.
     """
     signed = scratch.table(
         docs.select((F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), F.col(id_col).alias("doc_id"),
                     signature(text_col, shingle).alias("s")).select("row", "doc_id", "s.*"), "signatures")
     keys = ["copy_a", "copy_b", "words"]
     copies = scratch.table(signed.where("words > 0").groupBy(*keys).agg(F.min("row").alias("lead")), "copies")
-    members = (signed.select("row", "bands").join(copies.select(F.col("lead").alias("row")), "row", "left_semi")
-               .select("row", F.explode("bands").alias("bucket"), F.col("row").alias("part")))
-    shingles = signed.select("row", "shingles")
-    links, turn = None, 0
+    leads, shingles = copies.select(F.col("lead").alias("row")), signed.select("row", "shingles")
+
+    def regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """``rows`` with the group that their part has joined."""
+        return (rows.join(groups.withColumnRenamed("node", "part"), "part", "left")
+                .withColumn("part", F.coalesce("component", "part")).drop("component"))
+
+    def shared_buckets(members: DataFrame, turn: int) -> DataFrame:
+        """The ``members(row, bucket, part)`` of buckets that hold several parts, with a centre for each bucket."""
+        centres = (members.withColumn("rank", F.xxhash64(F.lit(turn), "row")).groupBy("bucket")
+                   .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by(F.struct("row", "part"), "rank").alias("c"))
+                   .where("low < high").select("bucket", F.col("c.row").alias("centre"), F.col("c.part").alias("centre_part")))
+        return scratch.table(members.join(centres, "bucket"), f"shared-{turn}")
+
+    met = F.col("part") != F.col("centre_part")
+    pair = ["row", "centre", "part", "centre_part"]
+    few = signed.select("row", F.slice("bands", 1, _FIRST_BANDS).alias("bands")).join(leads, "row", "left_semi")
+    shared = shared_buckets(few.select("row", F.explode("bands").alias("bucket"), F.col("row").alias("part")), 0)
+    found = _alike(shared.where(met).select(*pair), shingles, scratch, "0", similarity)
+    links, turn = found, 1
+    grouped = regrouped(leads.withColumn("part", F.col("row")), components(found, scratch, "groups-0", _ROUNDS))
+    members = signed.select("row", "bands").join(grouped, "row").select("row", F.explode("bands").alias("bucket"), "part")
     while True:
-        rank = F.col("row") if turn == 0 else F.xxhash64(F.lit(turn), "row")
-        spread = [F.min("part").alias("low"), F.max("part").alias("high")]
-        if turn == 0:
-            centres = members.groupBy("bucket").agg(*spread).withColumn("centre", F.col("low"))
-            centres = centres.withColumn("centre_part", F.col("low"))
-        else:
-            centres = (members.withColumn("rank", rank).groupBy("bucket")
-                       .agg(*spread, F.min_by(F.struct("row", "part"), "rank").alias("c"))
-                       .select("bucket", "low", "high", F.col("c.row").alias("centre"),
-                               F.col("c.part").alias("centre_part")))
-        shared = scratch.table(members.join(centres.where("low < high").drop("low", "high"), "bucket"),
-                               f"shared-{turn}")
-        # written, so that the few pairs of later turns are known to be small and shingles stay in place
-        pairs = scratch.table(shared.where("part <> centre_part").select("row", "centre").distinct(), f"pairs-{turn}")
-        found = scratch.table(_alike(pairs, shingles, similarity), f"links-{turn}")
-        shared = shared.where("row <> centre")
-        if found.isEmpty():
+        shared = shared_buckets(members, turn)
+        scratch.remove(f"shared-{turn - 1}")
+        pairs = shared.where(met).select(*pair)
+        found = _alike(pairs, shingles, scratch, str(turn), similarity)
+        links = links.unionByName(found)
+        members = regrouped(shared.where("row <> centre").select("row", "bucket", "part"), components(found, scratch, f"groups-{turn}", _ROUNDS))
+        if found.count() * 50 <= pairs.select("row", "centre").distinct().count():
             break
-        links = found if links is None else links.unionByName(found)
-        parts = components(links, scratch, f"groups-{turn}").withColumnRenamed("node", "row")
-        members = (shared.select("row", "bucket").join(parts, "row", "left")
-                   .select("row", "bucket", F.coalesce("component", "row").alias("part")))
         turn += 1
-    several = (shared.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    several = (members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                .where("low < high").select("bucket"))
-    left = shared.join(several, "bucket", "left_semi").select("row", "part").distinct()
-    pairs = scratch.table(_rare_pairs(left.join(shingles, "row"), scratch, similarity), "pairs-left")
-    found = scratch.table(_alike(pairs, shingles, similarity), "links-left")
-    if not found.isEmpty():
-        links = found if links is None else links.unionByName(found)
-        parts = components(links, scratch, "groups-left").withColumnRenamed("node", "row")
-    rows = signed.select("row", "doc_id", *keys).join(copies, keys, "left")
-    if links is not None:
-        rows = rows.join(parts.withColumnRenamed("row", "lead"), "lead", "left")
-    else:
-        rows = rows.withColumn("component", F.lit(None).cast("long"))
+    left = scratch.table(members.join(several, "bucket", "left_semi").select("row", "part").distinct(), "rows-left")
+    pairs = _rare_pairs(left.join(shingles, "row"), scratch, similarity)
+    links = links.unionByName(_alike(pairs, shingles, scratch, "left", similarity))
+    # later links join parts, which are named after one of their rows
+    parts = components(links, scratch, "groups").withColumnRenamed("node", "lead")
+    rows = signed.select("row", "doc_id", *keys).join(copies, keys, "left").join(parts, "lead", "left")
     rows = scratch.table(rows.select("row", "doc_id", F.coalesce("component", "lead", "row").alias("root")), "rows")
+    scratch.remove("signatures")
     groups = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return (rows.join(groups, "root")
             .select("row", "doc_id", "class_id", (F.col("row") == F.col("root")).alias("first")))
