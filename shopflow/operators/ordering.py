@@ -58,3 +58,20 @@ def preceding_max(df: DataFrame, order_col: str, value_col: str, layout: ChunkLa
     return (within.join(F.broadcast(earlier), "_chunk", "left")
             .withColumn(out_col, F.greatest("_before_chunk", "_before_row"))
             .drop("_chunk", "_before_chunk", "_before_row"))
+
+
+def latest_so_far(rows: DataFrame, key: str, order: tuple[str, ...], value: str, into: str, width: int = 3_600_000) -> DataFrame:
+    """Add the latest non-null ``value`` of the same ``key`` up to each row, the row itself included.
+
+    ``order`` starts with an integer column, which cuts each key into periods of ``width``.  Rows are sorted within
+    periods only; what a period inherits follows from one row for each earlier one, so a busy key is spread as well.
+    """
+    cut = rows.withColumn("period", F.expr(f"{order[0]} div {width}"))
+    last = cut.where(F.col(value).isNotNull()).groupBy(key, "period").agg(F.max_by(value, F.struct(*order)).alias("last"))
+    earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    periods = cut.select(key, "period").distinct().join(last, [key, "period"], "left")
+    inherited = periods.select(key, "period", F.last("last", ignorenulls=True).over(earlier).alias("inherited"))
+    within = Window.partitionBy(key, "period").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (cut.join(inherited, [key, "period"])
+            .withColumn(into, F.coalesce(F.last(value, ignorenulls=True).over(within), "inherited"))
+            .drop("period", "inherited"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import MS_PER_DAY, event_time, utc_date_of_ms, utc_date_of_timestamp
+from shopflow.operators.ordering import latest_so_far
 
 SUM_MONEY = "decimal(26,2)"
 
@@ -302,3 +303,43 @@ def cart_abandonment_daily(carts: DataFrame, orders: DataFrame, within_ms: int =
     return (known.unionByName(unknown).groupBy("create_date")
             .agg(F.sum("carts").alias("carts"), F.sum(F.when(followed, 0).otherwise(F.col("carts"))).alias("abandoned"))
             .withColumn("abandonment_rate", F.col("abandoned") / F.col("carts")))
+
+
+TOUCH = ("touch_seq", "touch_ts", "mid", "page_id", "ch")
+
+
+def order_touches(orders: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each order with the last page that its buyer saw before ordering, on any device and however long ago.
+
+    ``pages`` has ``seq, ts, mid, page_id, ch`` and ``uid``, which names a buyer only if written as the plain number.
+    Orders without a user or such a page have nulls.
+    """
+    columns = ["seq", F.col("id").alias("order_id"), "user_id", "total_amount"]
+    seen = pages.where(F.col("uid").isNotNull()).select(
+        "uid", "ts", F.lit(0).alias("is_order"), "seq",
+        F.struct(F.col("seq").alias("touch_seq"), F.col("ts").alias("touch_ts"), "mid", "page_id", "ch").alias("page"))
+    placed = orders.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").cast("string").alias("uid"), F.col("create_ts").alias("ts"), F.lit(1).alias("is_order"), "seq",
+        F.struct(*columns).alias("placed"))
+    # pages of the same millisecond come before the order
+    both = latest_so_far(seen.unionByName(placed, allowMissingColumns=True), "uid", ("ts", "is_order", "seq"), "page", "touch")
+    found = both.where("is_order = 1").select("placed.*", *[F.col("touch")[name].alias(name) for name in TOUCH])
+    return found.unionByName(orders.where(F.col("user_id").isNull()).select(*columns), allowMissingColumns=True)
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of SKUs that share an order: sku_a < sku_b, the orders with both and with each, and the lift.
+
+    The lift says how many times more often than by chance the two are bought together.  A SKU counts once per
+    order; lines without an order or SKU take no part.
+    """
+    baskets = lines.where("order_id IS NOT NULL AND sku_id IS NOT NULL").select("order_id", "sku_id").distinct()
+    total = lines.where("order_id IS NOT NULL AND sku_id IS NOT NULL").select(F.countDistinct("order_id")).scalar()
+    held = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("baskets"))
+    side = lambda name: held.select(F.col("sku_id").alias(f"sku_{name}"), F.col("baskets").alias(f"baskets_{name}"))
+    pairs = (baskets.withColumnRenamed("sku_id", "sku_a").join(baskets.withColumnRenamed("sku_id", "sku_b"), "order_id")
+             .where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("baskets_both")))
+    real = lambda name: F.col(name).cast("double")
+    return (pairs.join(side("a"), "sku_a").join(side("b"), "sku_b")
+            .select("sku_a", "sku_b", "baskets_both", "baskets_a", "baskets_b",
+                    (real("baskets_both") * total / (real("baskets_a") * real("baskets_b"))).alias("lift")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.time import utc_date_of_ms
 from shopflow.operators.logs import is_entry, page_records
+from shopflow.operators.ordering import latest_so_far
 
 BOUNCE_WITHIN_MS = 10_000
 BOUNCE_BUCKET_MS = 60_000
@@ -71,3 +72,19 @@ def bounces(pages: DataFrame, within_ms: int = BOUNCE_WITHIN_MS,
               .when(F.col("next_is_entry"), "matched"))
     return (nxt.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("seq", "mid", "ts", "page_id", "reason"))
+
+
+def visit_details(pages: DataFrame) -> DataFrame:
+    """One row per visit: seq, mid, has_entry, start_ts, end_ts, pages, path.
+
+    A visit lasts from an entry page to the page before the device's next entry page, however long the pauses.
+    Pages before a device's first entry page are one visit without an entry.  ``path`` has the ids of all pages in order.
+    """
+    marked = pages.select("seq", "mid", "ts", "page_id", F.when(F.col("is_entry"), F.col("seq")).alias("entry_seq"))
+    step = F.struct("ts", "seq", "page_id")
+    return (latest_so_far(marked, "mid", ("ts", "seq"), "entry_seq", "visit")
+            .groupBy("mid", "visit")
+            .agg(F.array_sort(F.collect_list(step)).alias("steps"))
+            .select(F.col("steps")[0]["seq"].alias("seq"), "mid", F.col("visit").isNotNull().alias("has_entry"),
+                    F.col("steps")[0]["ts"].alias("start_ts"), F.element_at("steps", -1)["ts"].alias("end_ts"),
+                    F.size("steps").cast("long").alias("pages"), F.col("steps.page_id").alias("path")))

@@ -103,6 +103,11 @@ def visit_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.visit_pages(log_records(spark, base_dir))
 
 
+def dwm_visit_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per visit of a device, with the path taken."""
+    return visits.visit_details(visit_pages(spark, base_dir))
+
+
 # ---- log jobs ------------------------------------------------------------------------------
 
 def topic_read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -491,6 +496,17 @@ def cart_abandonment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cart_abandonment_daily(carts, valid_orders(spark, base_dir))
 
 
+def order_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order with the app channel and page where its buyer was last seen before."""
+    records = logs.with_common(log_records(spark, base_dir), "uid", "ch")
+    return reports.order_touches(valid_orders(spark, base_dir), visits.visit_pages(records))
+
+
+def sku_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs that are bought together, and how much more often than by chance."""
+    return reports.bought_together(valid_details(spark, base_dir))
+
+
 # ---- audits ----------------------------------------------------------------------------------
 
 def cdc_gap_check(spark: SparkSession, base_dir: str) -> DataFrame:

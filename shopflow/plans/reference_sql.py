@@ -606,3 +606,33 @@ FROM (SELECT *, row_number() OVER w AS version, lag(value) OVER w AS earlier
       WHERE pk IS NOT NULL
       WINDOW w AS (PARTITION BY sink_table, pk, column_name ORDER BY seq))
 WHERE version = 1 OR earlier IS DISTINCT FROM value"""
+
+
+# ---- visits and baskets ----------------------------------------------------------------------
+
+DWM_VISIT_DETAIL = "WITH " + _RECORDS + """,
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE is_entry) OVER (PARTITION BY mid ORDER BY ts, seq) AS visit FROM visit_pages
+)
+SELECT arg_min(seq, (ts, seq)) AS seq, mid, visit > 0 AS has_entry, min(ts) AS start_ts, max(ts) AS end_ts,
+  count(*) AS pages, list(page_id ORDER BY ts, seq) AS path
+FROM numbered GROUP BY mid, visit"""
+
+ORDER_CHANNEL_ATTRIBUTION = "WITH seen AS (WITH " + _RECORDS + """
+SELECT seq AS touch_seq, ts AS touch_ts, mid, page_id, json_extract_string(j, '$.common.ch') AS ch,
+  json_extract_string(j, '$.common.uid') AS uid FROM visit_pages),
+placed AS (WITH """ + _ORDERS + """
+SELECT seq, id AS order_id, user_id, total_amount, create_ts FROM orders)
+SELECT seq, order_id, user_id, total_amount, touch_seq, touch_ts, mid, page_id, ch FROM (
+  SELECT *, row_number() OVER (PARTITION BY seq ORDER BY touch_ts DESC NULLS LAST, touch_seq DESC) AS n
+  FROM placed LEFT JOIN seen ON uid = CAST(user_id AS VARCHAR) AND touch_ts <= create_ts)
+WHERE n = 1"""
+
+SKU_BOUGHT_TOGETHER = "WITH " + _ORDERS + """,
+baskets AS (SELECT DISTINCT order_id, sku_id FROM details WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
+held AS (SELECT sku_id, count(*) AS n FROM baskets GROUP BY sku_id)
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS baskets_both, any_value(ha.n) AS baskets_a, any_value(hb.n) AS baskets_b,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (CAST(any_value(ha.n) AS DOUBLE) * any_value(hb.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
+JOIN held ha ON ha.sku_id = a.sku_id JOIN held hb ON hb.sku_id = b.sku_id
+GROUP BY a.sku_id, b.sku_id"""
