@@ -57,6 +57,10 @@ class Encoder:
         # a model that is read from its text needs no file on the executors
         self.model, self.end_id, self.most_words = Tokenizer.from_str(tokenizer), end_id, most_words
         self.base = max(self.model.get_vocab_size(), end_id + 1)
+        ids = lambda *parts: [i for part in parts for i in self.model.encode(part, add_special_tokens=False).ids]
+        if ids("One  TWO!") != ids("one", "two", "!"):
+            raise ValueError("the tokenizer does not treat words one by one, whatever their case")
+        self.special = [token.content.encode().lower() for token in self.model.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -72,7 +76,7 @@ class Encoder:
         flat, stops = [], []
         for text in texts:
             if text:
-                flat += text.encode("utf-8", "replace").lower().split()
+                flat += self._split(text.encode("utf-8", "replace"))
             flat.append(None)
             stops.append(len(flat))
         word = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
@@ -84,6 +88,14 @@ class Encoder:
         ids = self.ids[np.repeat(first - total + size, size) + np.arange(total[-1])]
         return ids, np.diff(total[np.array(stops, np.int64) - 1], prepend=0)
 
+    def _split(self, text: bytes) -> list[bytes]:
+        """The words of a text in lower case, but as written where they hold a special token, whose case matters."""
+        lower = text.lower()
+        special = [token for token in self.special if token in lower]
+        if not special:
+            return lower.split()
+        return [written if any(token in word for token in special) else word for word, written in zip(lower.split(), text.split())]
+
     def _learn(self) -> None:
         """Encode new words, and of them each distinct stem once."""
         parts = [found.groups() if (found := _MARKED.fullmatch(word)) else (word,) for word in self.words.new]
