@@ -86,14 +86,18 @@ def _slot(block: np.ndarray) -> np.ndarray:
     return (block >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
-def search_strings(texts: list[str | None], window: int) -> list[Strings]:
-    """The search strings of items, by length; texts without words have none."""
+def search_strings(texts: list[str | None], window: int, items: np.ndarray | None = None) -> list[Strings]:
+    """The search strings of texts, by length; texts without words have none.
+
+    ``items`` has the number of the item of each text; without it each text is an item.
+    """
+    items = np.arange(len(texts)) if items is None else items
     found, by_length = words(pa.array(texts, pa.string())), {}
     for i, (low, high) in enumerate(zip(found.bounds[:-1], found.bounds[1:])):
         length = min(window, int(high - low))
         if length:
             rows = np.lib.stride_tricks.sliding_window_view(found.codes[low:high], length)
-            by_length.setdefault(length, []).append((rows, np.full(len(rows), i)))
+            by_length.setdefault(length, []).append((rows, np.full(len(rows), items[i])))
     return [Strings(np.concatenate([r for r, _ in parts]), np.concatenate([i for _, i in parts]))
             for _, parts in sorted(by_length.items())]
 
@@ -159,7 +163,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, into:
     of ``slice_chars`` characters; a larger benchmark takes further passes over the documents.
     """
     for i, (names, texts) in enumerate(_slices(benchmark, item_id, item_text, slice_chars)):
-        hits = _searcher(search_strings(texts, window), np.array(names, object))(text_col)
+        # rows that repeat an id are one item, in one slice as in several
+        distinct, items = np.unique(np.array(names, object), return_inverse=True) if names else (np.array([], object), None)
+        hits = _searcher(search_strings(texts, window, items), distinct)(text_col)
         if i:
             docs, before = scratch.table(docs, f"pass-{i}"), F.col(into)
             hits = F.struct(before["words"].alias("words"), F.concat(before["spans"], hits["spans"]).alias("spans"),

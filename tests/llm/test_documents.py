@@ -115,7 +115,7 @@ def test_signatures_estimate_probability_jaccard():
 def test_passages_equal_comparison_of_all_windows(spark, docs, rows, empty, slice_chars):
     rng = random.Random(9)
     items = [(i, " ".join(words(rows[i][1])[:n])) for i, n in ((1, 13), (2, 40), (3, 9), (6, 1), (7, 20))]
-    items += [(50, None), (51, "..."), (52, sentence(rng, 30)), (53, items[1][1])]
+    items += [(50, None), (51, "..."), (52, sentence(rng, 30)), (53, items[1][1]), items[0]]
     bench = spark.createDataFrame(items, "item_id long, text string")
     find = lambda table: decontamination.find_passages(table, bench, Scratch(spark, "test"), into="found", slice_chars=slice_chars)
     windows = {}
