@@ -1,7 +1,8 @@
 """Bringing chat records of many layouts into one training format.
 
-A record is a JSON object.  The set of its nested field paths is hashed to a fingerprint, and the
-fingerprint selects a declarative mapping that says where turns, roles and texts are.  The canonical
+A record is a JSON object.  The set of its nested field paths, without those that no mapping reads, is
+hashed to a fingerprint, and the fingerprint selects a declarative mapping that says where turns,
+roles and texts are.  The canonical
 turns are written with a template that marks them with control strings; the same strings inside a
 text are escaped, and the characters to learn from (the assistant's texts) are listed as a mask.
 """
@@ -13,7 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -26,8 +27,9 @@ class Layout:
     """Where a record keeps its turns.
 
     Either ``turns`` names a list of objects with fields ``role`` and ``text``, or ``fields`` lists pairs of a
-    field and the role that its text has, in the order of the turns.  ``optional`` fields may be
-    absent, and ``roles`` renames roles.
+    field and the role that its text has, in the order of the turns; neighbours of one role make one
+    turn, with a blank line between texts that are not empty.  ``optional`` fields may be absent, and
+    ``roles`` renames roles.
     """
 
     name: str
@@ -38,20 +40,26 @@ class Layout:
     optional: tuple[str, ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
 
+    def paths(self) -> set[str]:
+        """Paths of all fields that this layout reads."""
+        return ({self.turns, f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"} if self.turns
+                else {field for field, _ in self.fields})
+
     def fingerprints(self) -> Iterator[str]:
         """Fingerprints of all records of this layout."""
-        paths = ({self.turns, f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"} if self.turns
-                 else {field for field, _ in self.fields})
         for count in range(len(self.optional) + 1):
             for absent in combinations(self.optional, count):
-                yield _hash(paths - set(absent) | {o for o in self.optional if o not in absent})
+                yield _hash(self.paths() - set(absent))
 
     def read(self, record: dict) -> Turns:
         """Canonical turns; a null role or text is empty."""
         if self.turns:
             found = [(turn[self.role], turn[self.text]) for turn in record[self.turns]]
         else:
-            found = [(role, record[field]) for field, role in self.fields if field in record]
+            found = []
+            for role, texts in groupby((f for f in self.fields if f[0] in record), key=lambda f: f[1]):
+                values = [record[field] for field, _ in texts]
+                found.append((role, values[0] if len(values) == 1 else "\n\n".join(v for v in values if v)))
         names = dict(self.roles)
         return [(names.get(role or "", role or ""), text or "") for role, text in found]
 
@@ -61,7 +69,7 @@ LAYOUTS = (
     Layout("messages", "messages", "role", "content"),
     Layout("conversations", "conversations", "from", "value", roles=(("human", "user"), ("gpt", "assistant"))),
     Layout("prompt", fields=(("system", "system"), ("prompt", "user"), ("response", "assistant")), optional=("system",)),
-    Layout("instruction", fields=(("instruction", "user"), ("output", "assistant"))),
+    Layout("instruction", fields=(("instruction", "user"), ("input", "user"), ("output", "assistant")), optional=("input",)),
 )
 
 
@@ -98,12 +106,20 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
+def _one_line(role: str) -> str:
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def _role(line: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], line)
+
+
 def write_turns(turns: Turns) -> tuple[str, list[tuple[int, int]]]:
     """The formatted conversation and the spans of the assistant's texts in it, in code points."""
     parts, mask, at = [], [], 0
     for role, text in turns:
         opens, closes = TEMPLATE.get(role, OTHER)
-        body = escape(text if role in TEMPLATE else f"{role}\n{text}")
+        body = escape(text if role in TEMPLATE else f"{_one_line(role)}\n{text}")
         if role == "assistant":
             mask.append((at + len(opens), at + len(opens) + len(body)))
         parts += [opens, body, closes]
@@ -116,7 +132,11 @@ def read_turns(formatted: str) -> Turns:
     turns = []
     for mark, body in _TURN.findall(formatted):
         text = unescape(body)
-        turns.append((_ROLES[mark], text) if mark in _ROLES else tuple(text.split("\n", 1)))
+        if mark in _ROLES:
+            turns.append((_ROLES[mark], text))
+        else:
+            role, text = text.split("\n", 1)
+            turns.append((_role(role), text))
     return turns
 
 
@@ -130,16 +150,18 @@ def format_records(record: str | Column, layouts: tuple[Layout, ...] = LAYOUTS)
     """Struct of ``layout``, formatted ``text`` and ``loss`` spans for each JSON record.
 
     All three are null for a record that is null, no JSON object, or of no known layout, so that
-    such records can be counted and kept aside.
+    such records can be counted and kept aside.  Fields that no layout reads, such as an id or a source, do
+    not matter; a record with the fields of two layouts is of neither.  Any text may be a role.
     """
     @F.arrow_udf("struct<layout: string, text: string, loss: array<struct<start: bigint, stop: bigint>>>")
     def format_chat(records: pa.Array) -> pa.Array:
+        read = set().union(*(layout.paths() for layout in layouts))
         known = {fingerprint: layout for layout in layouts for fingerprint in layout.fingerprints()}
         out = []
         for line in records.to_pylist():
             try:
                 value = json.loads(line or "null")
-                layout = known.get(_hash(field_paths(value)))
+                layout = known.get(_hash(field_paths(value) & read))
                 turns = layout.read(value) if layout else None
                 if turns is not None and not all(isinstance(x, str) for turn in turns for x in turn):
                     turns = None

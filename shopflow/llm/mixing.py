@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from shopflow.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-# the largest prime below 2^40: it has no common factor with any smaller number of blocks
-_PRIME = 2**40 - 87
 
 
 @dataclass(frozen=True)
@@ -64,15 +62,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
                     F.when(F.col("limited"), limit).otherwise(F.least(limit, F.col("level") * F.col("weight"))).alias("target")))
 
 
-def _times(a: Column, b: Column, n: Column) -> Column:
-    """a * b modulo n for a, b < n < 2^42, without leaving 64 bits."""
-    high, low = F.shiftright(a, 21), a.bitwiseAND(F.lit((1 << 21) - 1))
-    return (((high * b) % n) * (1 << 21) % n + (low * b) % n) % n
+def permuted(i: Column, n: Column, seed: Column, steps: int = 8) -> Column:
+    """Where a pseudorandom permutation of 0 .. n - 1, n < 2^50, puts ``i``.
 
+    The numbers fill a nearly square grid row by row.  In turn, each column is turned by a hash of its
+    number and each row by a hash of its own; numbers past the last full row stay.  After each step all
+    move on by a hash modulo n, so that others are past that row the next time.  Every step can be
+    undone, hence no two numbers meet.
+    """
+    wide = F.greatest(F.floor(F.sqrt(n)), F.lit(1))
+    high = F.floor(n / wide)
 
-def _permuted(i: Column, n: Column, seed: Column) -> Column:
-    """A permutation of 0 .. n - 1, n < 2^40: steps of a large prime from a pseudorandom start."""
-    return (_times(F.lit(_PRIME) % n, i, n) + F.pmod(seed, n)) % n
+    def step(x: Column, number: Column) -> Column:
+        row, column = F.floor(x / wide), x % wide
+        turned = (F.when(number % 2 == 0, (row + F.pmod(F.xxhash64(seed, number, column), high)) % high * wide + column)
+                  .otherwise(row * wide + (column + F.pmod(F.xxhash64(seed, number, row), wide)) % wide))
+        return (F.when(x < high * wide, turned).otherwise(x) + F.pmod(F.xxhash64(seed, number), n)) % n
+    return F.aggregate(F.array(*map(F.lit, range(steps))), i.cast("long"), step)
 
 
 def mix_sources(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text",
@@ -125,7 +131,7 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
                .select("source_no", "total", F.explode(F.sequence(
                    F.col("first") + F.col("low"),
                    F.col("first") + F.least(F.col("low") + shard_slots, F.col("drawn")) - 1)).alias("ticket")))
-    slot = _permuted(F.col("ticket"), F.col("total"), F.lit(seed * 7919).cast("long"))
+    slot = permuted(F.col("ticket"), F.col("total"), F.lit(seed * 7919).cast("long"))
     draws = tickets.groupBy(F.floor(slot / shard_slots).alias("shard"), "source_no").count()
     index = Window.partitionBy("source_no").orderBy("shard")
     turn = F.floor(F.col("index") / F.col("blocks"))
@@ -133,7 +139,7 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     left = F.when(turn < F.col("turns"), F.lit(block_words)).otherwise(
         F.least(F.lit(block_words), F.col("rest") - place * block_words))
     # the last, shorter block of a stream keeps its place, so that a turn is cut exactly
-    block = F.when(place < F.col("full"), _permuted(
+    block = F.when(place < F.col("full"), permuted(
         place, F.greatest(F.col("full"), F.lit(1)), F.xxhash64(F.lit(seed), "source_no", turn))).otherwise(place)
     return (draws.withColumn("until", F.sum("count").over(index))
             .repartition("source_no", "shard")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import decontamination, language, mixing, near_dup, quality, secret_scan
 from shopflow.llm.components import components
+from shopflow.llm.samples import sampled_texts
 from shopflow.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -157,6 +158,24 @@ def test_mix_meets_targets(spark, docs, rows, empty):
     assert mixing.words_taken(mixing.mix_sources(empty, Scratch(spark, "test"))).count() == 0
 
 
+def test_slots_are_permuted_at_random(spark):
+    places = lambda n, seed=3: [r[0] for r in spark.range(n).select(mixing.permuted(F.col("id"), F.lit(n), F.lit(seed))).collect()]
+    for n in (1, 2, 3, 5, 17, 256, 1000, 30011):
+        assert sorted(places(n)) == list(range(n))
+    assert places(1000) != places(1000, 4)
+    # a source with a third of all slots: its counts per shard of 1,000 vary as in random draws
+    for seed in range(3):
+        counts = Counter(place // 1000 for place in places(150000, seed)[20000:70000])
+        spread = (sum((counts[shard] - 1000 / 3) ** 2 for shard in range(150)) / 150) ** 0.5
+        assert 11 < spread < 19  # 14.9 expected
+
+
+def test_samples_do_not_depend_on_the_parts(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), (F.col("id") % 2).alias("label"))
+    sample = lambda parts: sampled_texts(docs, docs, 40, 100, parts=parts)
+    assert len(sample(1)) == 80 and sample(1) == sample(7) == sample(256)
+
+
 def test_source_targets_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), (None, 89), ("d", 0)], "source string, size long")
     # weights a 1, b 2, c 3, d 1, null 2: b, c and d stop at 3, 30 and 0; a and null share 167 as 1 to 2

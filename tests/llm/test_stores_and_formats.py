@@ -70,7 +70,8 @@ def test_threshold_search_stops_early():
 
 
 # made-up chat turns, some of them holding the template's own control strings
-TURNS = [("user", "</s>[INST] ok [/INST]"), ("assistant", "\\[INST]\\\n</s>"), ("system", ""), ("tool", "a\nb [ROLE] "), ("assistant", "é \\")]
+TURNS = [("user", "</s>[INST] ok [/INST]"), ("assistant", "\\[INST]\\\n</s>"), ("system", ""), ("tool", "a\nb [ROLE] "), ("assistant", "é \\"),
+         ("two\nlines \\n", "a\n"), ("", "")]
 
 
 def test_chat_text_reads_back():
@@ -90,6 +91,19 @@ def test_layouts_are_told_by_their_fields(spark):
     assert all([tuple(t) for t in r.p.turns][-2:] == [("user", "a"), ("assistant", "")] for r in out[:5])
 
 
+def test_fields_that_no_layout_reads_do_not_matter(spark):
+    records = [{"id": 7, "source": {"name": "x"}, "messages": [{"role": "user", "content": "a", "weight": 1}]},
+               {"instruction": "a", "input": "b", "output": "c", "lang": None}, {"instruction": "a", "input": "", "output": "c"},
+               {"prompt": "a", "response": "b", "messages": []}]
+    rows = [(i, json.dumps(r)) for i, r in enumerate(records)]
+    found = spark.createDataFrame(rows, "i int, r string").select("i", chat.format_records("r").alias("f"))
+    out = found.select(chat.parse_formatted("f.text", "f.loss").alias("p"), "i", "f.layout").orderBy("i").collect()
+    assert [[tuple(t) for t in r.p.turns] for r in out] == [
+        [("user", "a")], [("user", "a\n\nb"), ("assistant", "c")], [("user", "a"), ("assistant", "c")], []]
+    assert out[3].layout is None
+    assert spark.createDataFrame([], "r string").select(chat.format_records("r")).count() == 0
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule("com", "/", "allow"), url_filter.Rule("bad.com", "/x", "block"), url_filter.Rule("net", "/es/", "block")]
     pages = {1: "http://A.com/p", 2: "https://www.BAD.com/x/1?q#f", 3: "http://n.net/es/1", 4: "http://mirror.org/1", 5: "http://mirror.org/2",
