@@ -118,14 +118,15 @@ def parse_facts(env: DataFrame, table: str, fields: list[tuple[str, str]]) -> Da
 
     Reads the after image of insert envelopes.  ``bad_fields`` lists the fields that are missing
     (id, create_time) or fail their type; it is empty on valid rows.  ``env`` may carry the column
-    ``mistyped`` (see :func:`mistyped`).
+    ``mistyped`` (see :func:`mistyped`).  A commit time ``commit_ms`` is passed on.
     """
+    commit = [c for c in env.columns if c == "commit_ms"]
     wrong = F.col("mistyped") if "mistyped" in env.columns else F.lit(None).cast("array<string>")
     # the image leaves a one-row generator: a filter on the fields then cannot copy its making into each of them
     rows = (env.filter((F.col("table_name") == table) & (F.col("type") == "insert"))
-            .select("seq", wrong.alias("mistyped"), F.inline(F.array(F.struct(F.col("after").alias("after"))))))
+            .select("seq", *commit, wrong.alias("mistyped"), F.inline(F.array(F.struct(F.col("after").alias("after"))))))
     cols, create_ts, bad_fields = _typed(F.col("after"), fields, F.col("mistyped"))
-    return rows.select("seq", *cols, create_ts.alias("create_ts"), bad_fields.alias("bad_fields"))
+    return rows.select("seq", *commit, *cols, create_ts.alias("create_ts"), bad_fields.alias("bad_fields"))
 
 
 def valid_facts(parsed: DataFrame) -> DataFrame:
@@ -262,14 +263,16 @@ def _order_side(orders: DataFrame) -> DataFrame:
     return orders.select(F.col("id").alias("order_id"), "order_status", "create_time",
                          "create_date", "create_hour", "province_id", "user_id", "total_amount",
                          "activity_reduce_amount", "coupon_reduce_amount",
-                         "original_total_amount", "feight_fee", F.col("create_ts").alias("order_ts"))
+                         "original_total_amount", "feight_fee", F.col("create_ts").alias("order_ts"),
+                         *([F.col("seq").alias("order_seq"), F.col("commit_ms").alias("order_ms")] if "commit_ms" in orders.columns else []))
 
 
 def _detail_side(details: DataFrame) -> DataFrame:
     return details.select(F.col("order_id").alias("d_order_id"), F.col("id").alias("detail_id"),
                           "sku_id", "sku_name", "order_price", "sku_num", "split_activity_amount",
                           "split_coupon_amount", "split_total_amount",
-                          F.col("create_ts").alias("detail_ts"), F.col("seq").alias("detail_seq"))
+                          F.col("create_ts").alias("detail_ts"), F.col("seq").alias("detail_seq"),
+                          *([F.col("commit_ms").alias("detail_ms")] if "commit_ms" in details.columns else []))
 
 
 def interval_join(orders: DataFrame, details: DataFrame, lower_ms: int = ORDER_JOIN_LOWER_MS,
@@ -278,13 +281,17 @@ def interval_join(orders: DataFrame, details: DataFrame, lower_ms: int = ORDER_J
 
     An equi-join on the order id with the time bound as a residual condition: both sides
     hash-partition on the order id, which is unique per order, so no key is hot.
-    Keeps ``order_ts``, ``detail_ts`` and ``detail_seq`` for later steps.
+    Keeps ``order_ts``, ``detail_ts`` and ``detail_seq`` for later steps.  Where both sides have a commit time,
+    ``order_seq`` is kept as well, and ``done_ms`` is the later of the two.
     """
     o = _order_side(orders)
     d = _detail_side(details)
     cond = ((o.order_id == d.d_order_id)
             & d.detail_ts.between(o.order_ts + F.lit(lower_ms), o.order_ts + F.lit(upper_ms)))
-    return o.join(d, cond, "inner").drop("d_order_id")
+    joined = o.join(d, cond, "inner").drop("d_order_id")
+    if "order_ms" not in joined.columns:
+        return joined
+    return joined.withColumn("done_ms", F.greatest("order_ms", "detail_ms")).drop("order_ms", "detail_ms")
 
 
 def join_misses(orders: DataFrame, details: DataFrame, lower_ms: int = ORDER_JOIN_LOWER_MS,
@@ -341,7 +348,7 @@ def _lookup(df: DataFrame, dim: DataFrame | list[str], key: str, prefix: str) ->
 
 
 def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_AGE_AS_OF_MS,
-           rows: DataFrame | None = None, lookups: tuple[str, ...] = LOOKUPS) -> DataFrame:
+           rows: DataFrame | None = None, lookups: tuple[str, ...] = LOOKUPS, find=None) -> DataFrame:
     """Add the twelve dimension columns and ``*_found`` flags to joined order lines.
 
     Lookups read the current dimension state.  The SKU lookup runs first: its row replaces
@@ -351,6 +358,8 @@ def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_A
     Pass ``rows`` (from :func:`dim_rows`, ideally cut from lineage) to share one
     aggregation among the six lookups; otherwise each pivots ``cells`` itself.  ``lookups`` names
     the dimensions wanted; the columns of the others are null and their tables are not read.
+    ``find(df, table, columns, key, prefix)`` replaces the lookup itself: it adds ``<prefix>__<column>`` and
+    ``<prefix>_found``.
     """
     if rows is not None:
         read = lambda table, cols: dim_frame_from_rows(rows, table, cols)
@@ -358,32 +367,26 @@ def enrich(joined: DataFrame, cells: DataFrame | None, as_of_ms: int = DEFAULT_A
         read = lambda table, cols: dim_frame(cells, table, cols)
     wanted = {table for name, table, _ in DIMENSION_KEYS if name in lookups}
     frame = lambda table, cols: read(table, cols) if table in wanted else cols
-    users = frame("dim_user_info", ["gender", "birthday"])
-    provinces = frame("dim_base_province", ["name", "area_code", "iso_code", "iso_3166_2"])
-    skus = frame("dim_sku_info", ["sku_name", "spu_id", "tm_id", "category3_id"])
-    spus = frame("dim_spu_info", ["spu_name"])
-    cats = frame("dim_base_category3", ["name"])
-    tms = frame("dim_base_trademark", ["tm_name"])
-
-    df = _lookup(joined, users, "user_id", "user")
+    find = find or (lambda df, table, cols, key, prefix: _lookup(df, frame(table, cols), key, prefix))
+
+    df = find(joined, "dim_user_info", ["gender", "birthday"], "user_id", "user")
     birth_ms = date_or_datetime_to_ms(F.col("user__birthday"))
     df = (df.withColumn("user_age", whole_years_between(birth_ms, F.lit(as_of_ms)))
           .withColumn("user_gender", F.col("user__gender")))
-    df = _lookup(df, provinces, "province_id", "province")
+    df = find(df, "dim_base_province", ["name", "area_code", "iso_code", "iso_3166_2"], "province_id", "province")
     df = (df.withColumn("province_name", F.col("province__name"))
           .withColumn("province_area_code", F.col("province__area_code"))
           .withColumn("province_iso_code", F.col("province__iso_code"))
           .withColumn("province_3166_2_code", F.col("province__iso_3166_2")))
-    df = _lookup(df, skus, "sku_id", "sku")
+    df = find(df, "dim_sku_info", ["sku_name", "spu_id", "tm_id", "category3_id"], "sku_id", "sku")
     df = (df.withColumn("sku_name", F.when(F.col("sku_found"), F.col("sku__sku_name"))
                         .otherwise(F.col("sku_name")))
           .withColumn("spu_id", _integer(F.col("sku__spu_id")))
           .withColumn("tm_id", _integer(F.col("sku__tm_id")))
           .withColumn("category3_id", _integer(F.col("sku__category3_id"))))
-    df = _lookup(df, spus, "spu_id", "spu").withColumn("spu_name", F.col("spu__spu_name"))
-    df = _lookup(df, cats, "category3_id", "category3").withColumn("category3_name",
-                                                                  F.col("category3__name"))
-    df = _lookup(df, tms, "tm_id", "trademark").withColumn("tm_name", F.col("trademark__tm_name"))
+    df = find(df, "dim_spu_info", ["spu_name"], "spu_id", "spu").withColumn("spu_name", F.col("spu__spu_name"))
+    df = find(df, "dim_base_category3", ["name"], "category3_id", "category3").withColumn("category3_name", F.col("category3__name"))
+    df = find(df, "dim_base_trademark", ["tm_name"], "tm_id", "trademark").withColumn("tm_name", F.col("trademark__tm_name"))
     df = (df.withColumn("split_feight_fee", F.lit(None).cast(MONEY))
           .withColumn("expire_time", F.lit(None).cast("string"))
           .withColumn("operate_time", F.lit(None).cast("string")))
