@@ -110,7 +110,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, scratch: Scratch, k: int = 20,
     asked, _ = packed(queries, query_rows, "queries")
     # a copy of every block of queries goes to each block of vectors
     asked = scratch.table(asked, "queries").withColumn("rows", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    best = rows.join(asked, ["dims", "rows"]).mapInPandas(search, "query_id long, vec_id long, score long")
+    # the copies outgrow any one machine, so they are dealt to the blocks and never sent to all; each block is held once
+    best = asked.hint("merge").join(rows, ["dims", "rows"]).mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -1,5 +1,9 @@
 """Large tables are not taken for small ones: joins between them send neither side to every executor."""
 
+import numpy as np
+
+from shopflow.llm import topk
+from shopflow.llm.scratch import Scratch
 from shopflow.operators import cdc, orders
 
 
@@ -13,3 +17,12 @@ def test_facts_are_joined_by_a_shuffle(spark, capsys):
     orders.interval_join(facts("order_info", orders.parse_orders), facts("order_detail", orders.parse_details)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_copies_of_queries_are_not_sent_to_all(spark, capsys):
+    values = np.random.default_rng(3).integers(-9, 9, (60, 4)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(values)), "vec_id long, vector array<long>")
+    found = topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), Scratch(spark, "nearest"), k=3, block_rows=16)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.count() == 9
