@@ -1,10 +1,14 @@
 """Large tables are not taken for small ones: joins between them send neither side to every executor."""
 
+from types import SimpleNamespace
+
 import numpy as np
 
 from shopflow.llm import topk
 from shopflow.llm.scratch import Scratch
 from shopflow.operators import cdc, orders
+from shopflow.plans import streams
+from shopflow.streaming import cdc as cdc_streams
 
 
 def test_facts_are_joined_by_a_shuffle(spark, capsys):
@@ -26,3 +30,30 @@ def test_copies_of_queries_are_not_sent_to_all(spark, capsys):
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert found.count() == 9
+
+
+def test_micro_batches_broadcast_by_measured_size(spark, tmp_path, capsys):
+    # made-up users and one order line
+    cells = spark.range(50).selectExpr("id AS seq", "'dim_user_info' AS sink_table", "string(id) AS pk", "'gender' AS column_name", "'F' AS value")
+    cdc_streams.publish_dims(cells, f"{tmp_path}/dims", 0)
+    lines = spark.range(1).selectExpr("7L AS user_id", "1L AS province_id", "1L AS sku_id", "'x' AS sku_name")
+    lines.write.parquet(f"{tmp_path}/lines")
+    settings = []
+
+    def finish(df):
+        df.explain()
+        return df.select("user_id", "user_gender")
+    sink = streams._enriching_sink(SimpleNamespace(dims_dir=f"{tmp_path}/dims"), f"{tmp_path}/out", finish)
+
+    def write(batch, batch_id):
+        conf = batch.sparkSession.conf
+        read = lambda: [conf.get(f"spark.sql.{key}", None) for key in ("adaptive.enabled", "autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold")]
+        before = read()
+        sink(batch, batch_id)
+        settings.append((before, read()))
+    (spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/lines").writeStream.foreachBatch(write)
+     .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    plan = capsys.readouterr().out
+    assert "AdaptiveSparkPlan" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert settings and all(before == after for before, after in settings)
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").select("user_id", "user_gender").collect()] == [(7, "F")]
