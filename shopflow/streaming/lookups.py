@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators import cdc, orders, routing
+from shopflow.session import joins_by_measured_size
 from shopflow.sources.dim_store import key_group
 from shopflow.sources.versions import Tables, part_names
 from shopflow.streaming.positions import undelivered
@@ -141,5 +142,6 @@ def waiting_batch_sink(out_dir: str, positions_dir: str, rules: DataFrame, datab
         tables = Tables(batch.sparkSession, out_dir)
         # written once: the steps of a batch then read plain columns instead of parsing and planning it again
         news = tables.write(NEWS, env.filter(F.col("database") == database).withColumn("part", F.lit("news")), {"news"})
-        enrich_arrived(tables, news, rules, batch_id, wait_ms)
+        with joins_by_measured_size(batch.sparkSession):
+            enrich_arrived(tables, news, rules, batch_id, wait_ms)
     return write
