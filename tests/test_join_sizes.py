@@ -57,3 +57,22 @@ def test_micro_batches_broadcast_by_measured_size(spark, tmp_path, capsys):
     assert "AdaptiveSparkPlan" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
     assert settings and all(before == after for before, after in settings)
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").select("user_id", "user_gender").collect()] == [(7, "F")]
+
+
+def test_facts_without_copies_are_joined_by_a_shuffle(spark, tmp_path):
+    # made-up changes; measured after their copies are removed, they are well above what is sent to all executors here
+    spark.range(40_000).selectExpr(
+        "id AS seq", "concat('s.shop.', if(id % 2 = 0, 'order_info', 'order_detail')) AS topic", "'c' AS op", "id AS ts_ms", "string(null) AS before",
+        """concat('{"id":', id, ',"order_id":', id - 1, ',"create_time":"2026-06-01 00:00:00","note":"', repeat(sha2(string(id), 512), 3), '"}') AS after"""
+    ).write.parquet(f"{tmp_path}/changes")
+    facts = lambda table, parse: orders.valid_facts(parse(cdc.change_envelopes(spark.read.parquet(f"{tmp_path}/changes"), "shop", [table])))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        joined = orders.interval_join(facts("order_info", orders.parse_orders), facts("order_detail", orders.parse_details))
+        assert len(joined.collect()) == 20_000
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(key, before)
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
